@@ -90,3 +90,107 @@ def header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_file_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.approx_quantiles(V.current_files(T.landing_files(spark, tables_dir)), "size")
+
+
+# SQL over the same tables (DuckDB dialect), stating what the jobs above return.
+
+_NAME = "substr(path, 19)"
+_IS_CSV = (
+    f"starts_with(path, '/landing/incoming/') AND strpos({_NAME}, '/') = 0 "
+    f"AND NOT starts_with({_NAME}, '.') AND ends_with({_NAME}, '.csv')"
+)
+# White space stripped from dataset names: Unicode White_Space plus U+001C..U+001F.
+_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_FILE = "regexp_extract(path, '([^/]*)$', 1)"
+
+
+def _ext(f: str) -> str:
+    return "regexp_extract(" + f + r", '^\.*[^.].*(\.[^.]*)$', 1)"
+
+
+def _stem(f: str) -> str:
+    return f"left({f}, length({f}) - length({_ext(f)}))"
+
+
+def _dataset(s: str) -> str:
+    return "regexp_replace(regexp_replace(" + s + ", '^" + _WS + "+|" + _WS + "+$', '', 'g'), ' {1,2}', '_', 'g')"
+
+
+CURRENT_CSV_FILES_CTE = f"""
+current_csv AS (
+  SELECT path, modified_at, size FROM (
+    SELECT path, modified_at, size,
+           row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, size DESC, content DESC) AS rn
+    FROM landing_files WHERE {_IS_CSV}
+  ) WHERE rn = 1
+)"""
+
+CURRENT_CSV_FILES_SQL = f"""
+WITH {CURRENT_CSV_FILES_CTE}
+SELECT path, {_NAME} AS file, modified_at, size FROM current_csv
+"""
+
+SPLIT_PATHS_SQL = f"""
+WITH p AS (SELECT DISTINCT path, {_FILE} AS file FROM landing_files)
+SELECT path, regexp_extract(path, '^(.*)/', 1) AS directory, file,
+       {_stem("file")} AS stem, {_ext("file")} AS extension
+FROM p
+"""
+
+DATASET_NAMES_SQL = f"""
+WITH p AS (SELECT DISTINCT path, {_stem(_FILE)} AS stem FROM landing_files WHERE {_IS_CSV})
+SELECT path, stem, {_dataset("stem")} AS dataset, {_dataset("stem")} <> stem AS renamed FROM p
+"""
+
+TARGET_PATHS_SQL = f"""
+WITH n AS ({DATASET_NAMES_SQL})
+SELECT path, dataset, dataset || '.csv' AS raw_file, '/raw/csv/' || dataset || '.csv' AS raw_path,
+       dataset || '.parquet' AS target_file, '/curated/' || dataset || '.parquet' AS target_path
+FROM n
+"""
+
+OLDEST_CSV_FILE_SQL = f"""
+WITH {CURRENT_CSV_FILES_CTE}
+SELECT CAST(row_number() OVER (ORDER BY modified_at, path) AS INTEGER) AS rank, path, modified_at, size
+FROM current_csv ORDER BY modified_at, path LIMIT 1
+"""
+
+LARGEST_CSV_FILES_SQL = f"""
+WITH {CURRENT_CSV_FILES_CTE}
+SELECT CAST(row_number() OVER (ORDER BY size DESC, path) AS INTEGER) AS rank, path, size, modified_at
+FROM current_csv ORDER BY size DESC, path LIMIT 10
+"""
+
+SKIPPED_ENTRIES_SQL = f"""
+SELECT path,
+       CASE WHEN strpos({_NAME}, '/') > 0 THEN 'nested'
+            WHEN starts_with({_NAME}, '.') THEN 'hidden'
+            ELSE 'extension' END AS reason,
+       max(modified_at) AS last_modified
+FROM landing_files WHERE NOT ({_IS_CSV}) GROUP BY path
+"""
+
+FOLDER_SUMMARY_SQL = f"""
+WITH cur AS (
+  SELECT path, modified_at, size FROM (
+    SELECT path, modified_at, size,
+           row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, size DESC) AS rn
+    FROM landing_files) WHERE rn = 1
+)
+SELECT regexp_extract(path, '^(.*)/', 1) AS directory, count(*) AS entries,
+       count(*) FILTER (WHERE {_IS_CSV}) AS csv_files, sum(size) AS bytes,
+       count(*) FILTER (WHERE size = 0) AS zero_byte, max(modified_at) AS newest
+FROM cur GROUP BY 1
+"""
+
+UPLOAD_HISTORY_SQL = """
+SELECT path, count(*) AS captures, count(DISTINCT (modified_at, size, content)) AS versions,
+       min(modified_at) AS first_modified, max(modified_at) AS last_modified,
+       count(DISTINCT (modified_at, size, content)) FILTER (WHERE size = 0) AS zero_byte_versions
+FROM landing_files GROUP BY path
+"""
+
+CATALOG_STEMS_SQL = r"""
+SELECT DISTINCT left(name, length(name) - length(regexp_extract(name, '^\.*[^.].*(\.[^.]*)$', 1))) AS dataset
+FROM target_catalog
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice.jobs.landing import CURRENT_CSV_FILES_CTE
 from sluice.operators import ledger as L
 from sluice.operators import manifest as M
 from sluice.sources import tables as T
@@ -33,3 +34,27 @@ def pending_backlog_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def intake_outcome_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.intake_outcome_daily(T.intake_ledger(spark, tables_dir))
+
+
+# SQL over the same tables (DuckDB dialect), stating what the jobs above return.
+
+UNHANDLED_CSV_FILES_SQL = f"""
+WITH {CURRENT_CSV_FILES_CTE}
+SELECT c.path, c.modified_at, c.size FROM current_csv c
+WHERE NOT EXISTS (
+  SELECT 1 FROM intake_ledger l
+  WHERE l.path = c.path AND l.modified_at = c.modified_at AND l.size = c.size AND l.outcome <> 'failed')
+"""
+
+LATEST_LEDGER_RECORDS_SQL = """
+SELECT path, modified_at, size, outcome, error, run_id, recorded_at, writes FROM (
+  SELECT *, row_number() OVER w AS rn, count(*) OVER (PARTITION BY path, modified_at, size) AS writes
+  FROM intake_ledger
+  WINDOW w AS (PARTITION BY path, modified_at, size ORDER BY recorded_at DESC, run_id DESC, outcome DESC)
+) WHERE rn = 1
+"""
+
+DAILY_OUTCOMES_SQL = """
+SELECT CAST(timezone('UTC', recorded_at) AS DATE) AS day, outcome, count(*) AS files, sum(size) AS bytes
+FROM (SELECT DISTINCT * FROM intake_ledger) GROUP BY 1, 2
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.jobs.files import current_facts
+from sluice.jobs.landing import CURRENT_CSV_FILES_CTE
 from sluice.operators import events as EV
 from sluice.operators import manifest as M
 from sluice.operators import validate as Q
@@ -39,3 +40,21 @@ def validation_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_verdict_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.request_verdict_summary(_validated(spark, tables_dir))
+
+
+# SQL over the same tables (DuckDB dialect), stating what the jobs above return.
+
+REQUESTS_WITH_PATH_SQL = "SELECT request_id, path IS NOT NULL AS has_path FROM file_requests"
+
+REQUESTS_NOT_FOUND_SQL = f"""
+WITH {CURRENT_CSV_FILES_CTE}
+SELECT request_id, path FROM file_requests r
+WHERE path IS NOT NULL AND NOT EXISTS (SELECT 1 FROM current_csv c WHERE c.path = r.path)
+"""
+
+REPEATED_REQUEST_PATHS_SQL = """
+SELECT path, count(*) AS requests,
+       arg_min(request_id, (requested_at, request_id)) AS first_request_id,
+       max(requested_at) AS last_requested_at
+FROM file_requests WHERE path IS NOT NULL GROUP BY path HAVING count(*) >= 2
+"""

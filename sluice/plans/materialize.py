@@ -11,6 +11,8 @@ against a bound; beyond the bound the join falls back to a shuffle.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if sc.master.startswith("local"):
+        # One machine runs every task, so a private folder is shared by all.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sluice-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
     )
