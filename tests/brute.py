@@ -620,3 +620,192 @@ def rank_bounds(values, q):
     target = math.ceil(q * n)
     slack = math.ceil(0.01 * n)
     return target - slack, target + slack
+
+
+# ---------------------------------------------------------------- intake
+
+
+def _current_files(d):
+    out = []
+    for p, r in current(load(d, "landing_files")).items():
+        f = facts(r)
+        stem = stem_ext(file_of(p))[0]
+        out.append({**r, **f, "name": name_of(p), "stem": stem, "dataset": dataset_of(stem), "verdict": verdict_of(f)})
+    return out
+
+
+def _collides(header):
+    cl = [clean(n) for n in header]
+    return len(set(cl)) < len(cl)
+
+
+def _pending(d, extra_done=()):
+    done = {(r["path"], r["modified_at"], r["size"]) for r in load(d, "intake_ledger") if r["outcome"] != "failed"}
+    done |= set(extra_done)
+    return [f for f in _current_files(d) if (f["path"], f["modified_at"], f["size"]) not in done]
+
+
+def run_intake_events(d, files=None, stems=None):
+    """(path, seq, code, audience, file, dataset) of one run over the pending files."""
+    files = _pending(d) if files is None else files
+    stems = stems_of(load(d, "target_catalog")) if stems is None else stems
+    first_ok = {}
+    for f in files:
+        if f["verdict"] == "ok":
+            k = (f["modified_at"], f["path"])
+            first_ok[f["dataset"]] = min(first_ok.get(f["dataset"], k), k)
+    out = []
+    for f in files:
+        csv, pq_ = f["dataset"] + ".csv", f["dataset"] + ".parquet"
+        if f["dataset"] != f["stem"]:
+            out.append((f["path"], 1, "renamed", "user", f["name"], f["dataset"]))
+        out.append((f["path"], 2, "stored", "user", csv, f["dataset"]))
+        code = {"empty": "empty", "invalid": "invalid", "ok": "validated"}[f["verdict"]]
+        out.append((f["path"], 3, code, "user", csv, f["dataset"]))
+        if f["verdict"] == "ok":
+            if _collides(f["header"]):
+                out.append((f["path"], 4, "failed", "admin", pq_, f["dataset"]))
+            else:
+                over = f["dataset"] in stems or (f["modified_at"], f["path"]) > first_ok[f["dataset"]]
+                out.append((f["path"], 4, "overwritten" if over else "converted", "user", pq_, f["dataset"]))
+    return out
+
+
+def last_codes(events):
+    last = {}
+    for e in events:
+        if e[0] not in last or e[1] > last[e[0]][0]:
+            last[e[0]] = (e[1], e[2])
+    return {p: v[1] for p, v in last.items()}
+
+
+def drain_backlog(d, k=1):
+    files = sorted(_pending(d), key=lambda f: (f["modified_at"], f["path"].encode()))
+    stems = set(stems_of(load(d, "target_catalog")))
+    out = []
+    for i in range(0, len(files), k):
+        batch = files[i : i + k]
+        ev = run_intake_events(d, batch, stems)
+        for p, code in last_codes(ev).items():
+            out.append((p, i // k + 1, code))
+        stems |= {e[5] for e in ev if e[2] in ("converted", "overwritten")}
+    return out
+
+
+def convert_valid_files(d):
+    stems = stems_of(load(d, "target_catalog"))
+    by = defaultdict(list)
+    for f in _current_files(d):
+        if f["verdict"] == "ok":
+            by[f["dataset"]].append(f)
+    out = []
+    for ds, fs in by.items():
+        w = max(fs, key=lambda f: (f["modified_at"], f["path"].encode()))
+        cols = tuple(clean(n) for n in w["header"])
+        out.append((ds, w["path"], w["n_rows"], cols, ds in stems or len(fs) > 1, "rejected" if _collides(w["header"]) else "written"))
+    return out
+
+
+def raw_archive(d):
+    by = {}
+    for f in _current_files(d):
+        k = (f["modified_at"], f["path"].encode())
+        if f["dataset"] not in by or k > by[f["dataset"]][0]:
+            by[f["dataset"]] = (k, f)
+    return [
+        (ds, f["path"], f["modified_at"], f["size"], hashlib.sha256(f["content"]).hexdigest()) for ds, (_, f) in by.items()
+    ]
+
+
+def quarantine_rejected(d):
+    return [
+        (f["path"], f["dataset"], f["verdict"], tuple(f["missing"]), f["size"])
+        for f in _current_files(d)
+        if f["verdict"] != "ok"
+    ]
+
+
+def unconverted_raw_datasets(d):
+    stems = stems_of(load(d, "target_catalog"))
+    by = defaultdict(list)
+    for f in _current_files(d):
+        by[f["dataset"]].append(f["verdict"])
+    return [
+        (ds, len(vs), tuple(sorted(set(vs))))
+        for ds, vs in by.items()
+        if "ok" not in vs and ds not in stems
+    ]
+
+
+def resolve_name_collisions(d):
+    by = defaultdict(list)
+    for f in _current_files(d):
+        by[f["dataset"]].append(f)
+    out = []
+    for ds, fs in by.items():
+        if len(fs) < 2:
+            continue
+        fs.sort(key=lambda f: (f["modified_at"], f["path"].encode()))
+        out += [(ds, f["path"], f["modified_at"], i, i == len(fs)) for i, f in enumerate(fs, start=1)]
+    return out
+
+
+def stale_catalog_datasets(d):
+    datasets = {f["dataset"] for f in _current_files(d)}
+    out = []
+    for r in load(d, "target_catalog"):
+        stem, ext = stem_ext(r["name"])
+        if r["type"] == "DIRECTORY" and ext == ".parquet" and stem not in datasets:
+            out.append((r["name"], stem, r["modified_at"]))
+    return out
+
+
+def validation_events(d):
+    out = []
+    for rid, p, n, missing, verdict in validate_files(d):
+        code = "validated" if verdict == "ok" else verdict
+        audience = "admin" if verdict == "missing_path" else "user"
+        file = None if p is None else file_of(p)
+        out.append((rid, 3, code, audience, file, missing if verdict == "invalid" else None))
+    return out
+
+
+def ingest_events(d, files=None):
+    files = _current_files(d) if files is None else files
+    out = []
+    for f in files:
+        if f["dataset"] != f["stem"]:
+            out.append((f["path"], 1, "renamed", "user", f["name"]))
+        out.append((f["path"], 2, "stored", "user", f["dataset"] + ".csv"))
+    return out
+
+
+def stream_intake(d):
+    stems = stems_of(load(d, "target_catalog"))
+    done = {(r["path"], r["modified_at"], r["size"]) for r in load(d, "intake_ledger") if r["outcome"] != "failed"}
+    vs = {}
+    for v in versions(d):
+        if is_csv(name_of(v["path"])) and (v["path"], v["modified_at"], v["size"]) not in done:
+            f = facts(v)
+            stem = stem_ext(file_of(v["path"]))[0]
+            vs[(v["path"], v["modified_at"], v["size"])] = {**v, **f, "dataset": dataset_of(stem), "verdict": verdict_of(f)}
+    first = {}
+    for v in vs.values():
+        if v["verdict"] == "ok":
+            k = (v["modified_at"], v["path"])
+            first[v["dataset"]] = min(first.get(v["dataset"], k), k)
+    out = []
+    for (p, m, s), v in vs.items():
+        if v["verdict"] != "ok":
+            outcome = v["verdict"]
+        elif _collides(v["header"]):
+            outcome = "failed"
+        else:
+            over = v["dataset"] in stems or (m, p) > first[v["dataset"]]
+            outcome = "overwritten" if over else "converted"
+        out.append((p, m, s, v["dataset"], outcome))
+    return out
+
+
+def watch_landing(d):
+    return list({(v["path"], v["modified_at"], v["size"]) for v in versions(d) if is_csv(name_of(v["path"]))})
