@@ -264,3 +264,24 @@ def quarantine_rejected(spark: SparkSession, tables_dir: str, quarantine_dir: st
     table = content.join(rejected.drop("modified_at", "size", "sha256"), "path")
     table.write.mode("overwrite").parquet(quarantine_dir or C.staging_dir(spark, "quarantine"))
     return rejected.select("path", "dataset", "verdict", "missing", "size")
+
+
+def report_per_dataset(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Profile each dataset conversion writes and post the report to the user topic."""
+    from sluice.operators import report as R
+
+    base = (root or C.staging_dir(spark, "reports")).rstrip("/")
+    landing = T.landing_files(spark, tables_dir)
+    winners = materialize(_winners(spark, tables_dir).where(F.col("status") == "written"))
+    files = current_facts(spark, tables_dir).join(winners.select("path", "dataset"), ["path", "dataset"], "left_semi")
+    content = V.attach_content(files.select(*V.VERSION_KEY), landing).join(winners.select("path", "dataset"), "path")
+    reports = materialize(R.dataset_reports(content))
+    reports.write.mode("overwrite").parquet(f"{base}/reports")
+    I.publish(
+        reports.select(
+            "path", F.lit(5).alias("seq"), F.lit("report").alias("code"), F.lit("user").alias("audience"),
+            F.concat("dataset", F.lit(".parquet")).alias("file"), "dataset", "text",
+        ),
+        f"{base}/log",
+    )
+    return reports

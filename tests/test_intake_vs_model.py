@@ -121,3 +121,15 @@ def test_bulk_convert_by_header(spark, tables, scratch_dir):
     for r in got.collect():
         rows = C.read_group(spark, scratch_dir, headers[r.dataset]).where(F.col("dataset") == r.dataset)
         assert rows.count() == r.n_rows
+
+
+@pytest.mark.parametrize("tables", ["odd"])
+def test_report_per_dataset(spark, tables, scratch_dir):
+    d = data_dir(tables)
+    got = intake.report_per_dataset(spark, d, root=scratch_dir)
+    written = [r for r in brute.convert_valid_files(d) if r[5] == "written"]
+    same_rows(got.select("dataset", "path", "n_rows"), [(r[0], r[1], r[2]) for r in written])
+    for r in got.collect():
+        assert [c.column for c in r.columns] == list(next(w[3] for w in written if w[0] == r.dataset))
+        assert r.text and r.dataset in r.text
+    assert I.read_log(spark, f"{scratch_dir}/log").count() == len(written)
