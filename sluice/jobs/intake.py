@@ -90,7 +90,7 @@ def ingest_files(spark: SparkSession, tables_dir: str, root: str | None = None)
 
 
 def _winners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    files = current_facts(spark, tables_dir, "n_rows", "header")
+    files = current_facts(spark, tables_dir, "n_rows", "header", "sha256")
     return C.valid_winners(files, _stems(spark, tables_dir))
 
 
@@ -99,15 +99,14 @@ def convert_valid_files(spark: SparkSession, tables_dir: str, curated_dir: str |
     landing = T.landing_files(spark, tables_dir)
     winners = materialize(_winners(spark, tables_dir))
     written = winners.where(F.col("status") == "written")
-    files = current_facts(spark, tables_dir).join(written.select("path", "dataset"), ["path", "dataset"], "left_semi")
     plan = [(r.dataset, r.path, list(r.header)) for r in written.select("dataset", "path", "header").collect()]
     if plan:
         staged = C.stage_rows(
-            V.attach_content(files.select(*V.VERSION_KEY), landing).join(written.select("path", "dataset"), "path"),
+            V.attach_content(written.select(*V.VERSION_KEY), landing).join(written.select("path", "dataset"), "path"),
             C.staging_dir(spark, "convert"),
         )
         root = curated_dir or C.staging_dir(spark, "curated")
-        failures = C.write_datasets(staged, plan, root)
+        failures = C.write_datasets(staged, plan, root, spark)
         if any(failures.values()):
             bad = [d for d, e in failures.items() if e]
             winners = winners.withColumn(
@@ -134,9 +133,8 @@ def bulk_convert_by_header(spark: SparkSession, tables_dir: str, out_dir: str |
     winners = materialize(_winners(spark, tables_dir).where(F.col("status") == "written"))
     plan = [(r.dataset, list(r.header)) for r in winners.select("dataset", "header").collect()]
     if plan:
-        files = current_facts(spark, tables_dir).join(winners.select("path", "dataset"), ["path", "dataset"], "left_semi")
         staged = C.stage_rows(
-            V.attach_content(files.select(*V.VERSION_KEY), landing).join(winners.select("path", "dataset"), "path"),
+            V.attach_content(winners.select(*V.VERSION_KEY), landing).join(winners.select("path", "dataset"), "path"),
             C.staging_dir(spark, "bulk-stage"),
         )
         C.bulk_convert(staged, plan, out_dir or C.staging_dir(spark, "bulk"))
@@ -273,8 +271,7 @@ def report_per_dataset(spark: SparkSession, tables_dir: str, root: str | None =
     base = (root or C.staging_dir(spark, "reports")).rstrip("/")
     landing = T.landing_files(spark, tables_dir)
     winners = materialize(_winners(spark, tables_dir).where(F.col("status") == "written"))
-    files = current_facts(spark, tables_dir).join(winners.select("path", "dataset"), ["path", "dataset"], "left_semi")
-    content = V.attach_content(files.select(*V.VERSION_KEY), landing).join(winners.select("path", "dataset"), "path")
+    content = V.attach_content(winners.select(*V.VERSION_KEY), landing).join(winners.select("path", "dataset"), "path")
     reports = materialize(R.dataset_reports(content))
     reports.write.mode("overwrite").parquet(f"{base}/reports")
     I.publish(

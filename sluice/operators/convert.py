@@ -27,7 +27,7 @@ from sluice.plans.materialize import checkpoint_dir, materialize
 from sluice.plans.ranking import with_row_numbers
 
 #: Folder writes submitted at the same time.
-WRITE_PARALLELISM = 8
+WRITE_PARALLELISM = 16
 
 
 class ColumnCollision(ValueError):
@@ -39,12 +39,12 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)
 
 
-def parsed_rows(files: DataFrame) -> DataFrame:
-    """Data rows of files with ``content``: path, row_no, values (array of text)."""
-    lined = files.select("path", X.content_lines("content").alias("_lines"))
-    rows = lined.select("path", F.posexplode(X.data_lines("_lines")).alias("_pos", "_line"))
+def parsed_rows(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Data rows of files with ``content``: path, row_no, values (array of text), and ``keep``."""
+    lined = files.select("path", *keep, X.content_lines("content").alias("_lines"))
+    rows = lined.select("path", *keep, F.posexplode(X.data_lines("_lines")).alias("_pos", "_line"))
     return rows.select(
-        "path", (F.col("_pos") + 1).cast("bigint").alias("row_no"), X.field_values("_line").alias("values")
+        "path", (F.col("_pos") + 1).cast("bigint").alias("row_no"), X.field_values("_line").alias("values"), *keep
     )
 
 
@@ -100,23 +100,40 @@ def staging_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/sluice-{label}-{uuid.uuid4().hex}"
 
 
-def stage_rows(files: DataFrame, staging: str) -> DataFrame:
-    """Extract the data rows of ``files`` (dataset, path, content) into a staging table by dataset."""
-    rows = parsed_rows(files.select("path", "content")).join(files.select("path", "dataset"), "path")
-    rows.write.mode("overwrite").partitionBy("dataset").parquet(staging)
-    spark = files.sparkSession
-    return spark.read.schema("path string, row_no bigint, values array<string>, dataset string").parquet(staging)
+STAGED_SCHEMA = "path string, row_no bigint, values array<string>"
+
+
+def stage_rows(files: DataFrame, staging: str) -> str:
+    """Extract the data rows of ``files`` (dataset, path, content) into a staging table by dataset.
+
+    Rows are parsed in the task that holds each file and written without a
+    shuffle; returns the staging folder.
+    """
+    parsed_rows(files, keep=("dataset",)).write.mode("overwrite").partitionBy("dataset").parquet(staging)
+    return staging
+
+
+def read_staged(spark: SparkSession, staging: str) -> DataFrame:
+    return spark.read.schema(STAGED_SCHEMA + ", dataset string").parquet(staging)
+
+
+def partition_dir(spark: SparkSession, table: str, column: str, value: str) -> str:
+    """Folder of one partition value of a table written with ``partitionBy``."""
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    return f"{table.rstrip('/')}/{column}={escape(value)}"
 
 
 def write_datasets(
-    staged: DataFrame,
+    staging: str,
     plan: Sequence[tuple[str, str, Sequence[str]]],
     curated_dir: str,
+    spark: SparkSession,
 ) -> dict[str, str | None]:
     """Write each (dataset, path, header) of ``plan`` to ``<curated>/<dataset>.parquet``.
 
-    Files of one dataset are written in the given order, so the last one
-    stays. Returns the error text per dataset that failed, None for success.
+    Each write reads only its dataset's staging partition. Files of one
+    dataset are written in the given order, so the last one stays. Returns
+    the error text per dataset that failed, None for success.
     """
     by_dataset: dict[str, list[tuple[str, Sequence[str]]]] = {}
     for dataset, path, header in plan:
@@ -124,8 +141,11 @@ def write_datasets(
 
     def one(dataset: str) -> tuple[str, str | None]:
         try:
+            part = spark.read.schema(STAGED_SCHEMA).parquet(partition_dir(spark, staging, "dataset", dataset))
             for path, header in by_dataset[dataset]:
-                rows = staged.where((F.col("dataset") == dataset) & (F.col("path") == path)).orderBy("row_no")
+                # A file's rows were staged by the one task that held the file,
+                # so ordering within partitions keeps them in line order.
+                rows = part.where(F.col("path") == path).sortWithinPartitions("row_no")
                 write_parquet(as_columns(rows, header), f"{curated_dir.rstrip('/')}/{dataset}.parquet")
             return dataset, None
         except Exception as exc:  # a failed folder stops only its own dataset
@@ -138,14 +158,14 @@ def write_datasets(
 def valid_winners(files: DataFrame, stems: DataFrame) -> DataFrame:
     """Per dataset with a valid file: its latest valid file, clean columns, overwrite flag, status.
 
-    ``files`` holds path, modified_at, dataset, n_rows and header of current
-    CSV files.
+    ``files`` holds path, modified_at, size, sha256, dataset, n_rows and
+    header of current CSV files; the winner keeps its version key.
     """
     valid = files.withColumn("_missing", X.missing_names("header")).where(
         (F.col("n_rows") > 0) & (F.size("_missing") == 0)
     )
     per = valid.groupBy("dataset").agg(
-        F.max(F.struct("modified_at", "path", "n_rows", "header")).alias("_w"),
+        F.max(F.struct("modified_at", "path", "n_rows", "header", "size", "sha256")).alias("_w"),
         F.count(F.lit(1)).alias("_valid_files"),
     )
     hits = stems.select("dataset").distinct().withColumn("_stem", F.lit(True))
@@ -158,6 +178,9 @@ def valid_winners(files: DataFrame, stems: DataFrame) -> DataFrame:
             N.clean_column_names("_w.header").alias("columns"),
             (F.col("_stem").isNotNull() | (F.col("_valid_files") > 1)).alias("overwrites"),
             F.col("_w.header").alias("header"),
+            F.col("_w.modified_at").alias("modified_at"),
+            F.col("_w.size").alias("size"),
+            F.col("_w.sha256").alias("sha256"),
         )
         .withColumn("_clash", F.size(colliding_names("header", "columns")) > 0)
         .withColumn("status", F.when(F.col("_clash"), F.lit("rejected")).otherwise(F.lit("written")))
@@ -176,7 +199,7 @@ MEMBERSHIP = "_membership"
 
 
 def bulk_convert(
-    staged: DataFrame, plan: Sequence[tuple[str, Sequence[str]]], out_dir: str
+    staging: str, plan: Sequence[tuple[str, Sequence[str]]], out_dir: str
 ) -> dict[tuple[str, ...], str]:
     """Write one table per distinct header, partitioned by dataset.
 
@@ -185,7 +208,8 @@ def bulk_convert(
     each dataset belongs to now, so a dataset whose header changed leaves its
     old group: :func:`read_group` serves only current members.
     """
-    spark = staged.sparkSession
+    spark = SparkSession.getActiveSession()
+    staged = read_staged(spark, staging)
     groups: dict[tuple[str, ...], list[str]] = {}
     for dataset, header in plan:
         groups.setdefault(tuple(header), []).append(dataset)
