@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions import names as N
 from sluice.plans import versions as V
+from sluice.plans.ranking import rank_within
 
 
 def file_manifest(landing: DataFrame, root: str = N.LANDING_ROOT) -> DataFrame:
@@ -164,15 +165,10 @@ def resolve_name_collisions(manifest: DataFrame) -> DataFrame:
     """Files whose names clean to one dataset, in rounds; the latest upload wins.
 
     ``manifest`` holds path, modified_at and dataset of current CSV files.
+    Ranks are numbered over the whole table, so one dataset with very many
+    files does not fall to a single task.
     """
-    by_dataset = Window.partitionBy("dataset")
-    ordered = by_dataset.orderBy("modified_at", "path")
-    return (
-        manifest.select("dataset", "path", "modified_at")
-        .withColumn("files", F.count(F.lit(1)).over(by_dataset))
-        .where(F.col("files") >= 2)
-        .withColumn("round", F.row_number().over(ordered).cast("int"))
-        .select(
-            "dataset", "path", "modified_at", "round", (F.col("round") == F.col("files")).alias("winner")
-        )
+    ranked = rank_within(manifest.select("dataset", "path", "modified_at"), ["dataset"], ["modified_at", "path"], "round")
+    return ranked.where(F.col("_n") >= 2).select(
+        "dataset", "path", "modified_at", "round", (F.col("round") == F.col("_n")).alias("winner")
     )

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.plans.materialize import materialize
+from sluice.plans.materialize import broadcast_if_small, materialize
 
 _RECORD_BITS = 33
 
@@ -37,3 +37,20 @@ def with_row_numbers(df: DataFrame, order: Sequence[Column | str] | None = None,
         .withColumn(name, (F.col("_start") + local + 1).cast("bigint"))
         .drop("_part", "_mid", "_start")
     )
+
+
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "rank") -> DataFrame:
+    """``df`` plus a 1-based ``name`` within each group in ``order``, and the group's size ``_n``.
+
+    The table is numbered as a whole in (group, order), so a group holding a
+    large share of the rows is spread over many tasks; each group's first
+    number and size come from a per-group aggregate. The join back is by
+    group and is split by adaptive execution when one group is skewed.
+    """
+    numbered = with_row_numbers(df, [*group, *order], "_g")
+    firsts = materialize(numbered.groupBy(*group).agg(F.min("_g").alias("_first"), F.count(F.lit(1)).alias("_n")))
+    return (
+        numbered.join(broadcast_if_small(firsts), list(group))
+        .withColumn(name, (F.col("_g") - F.col("_first") + 1).cast("int"))
+        .drop("_g", "_first")
+    )
