@@ -124,3 +124,8 @@ def to_messages(events: DataFrame, user_topic: str = USER_TOPIC, admin_topic: st
         F.encode(F.col("text"), "UTF-8").alias("value"),
         topic.alias("topic"),
     )
+
+
+def publish_to_kafka(events: DataFrame, kafka_options: Mapping[str, str], user_topic: str = USER_TOPIC, admin_topic: str = ADMIN_TOPIC) -> None:
+    """Send events to Kafka, each to its audience's topic (needs the Kafka connector)."""
+    to_messages(events, user_topic, admin_topic).write.format("kafka").options(**kafka_options).save()

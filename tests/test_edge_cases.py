@@ -141,3 +141,28 @@ def test_message_order_checks_on_built_log(spark):
             G.late_messages(log, bucket),
             [("t", 0, 2, T0 + dt.timedelta(seconds=1), 4_000_000), ("t", 0, 9, T0 + dt.timedelta(seconds=2), 5_000_000)],
         )
+
+
+def test_spark_csv_reader_agrees_on_a_plain_file(spark, scratch_dir):
+    from sluice.sources.csv import read_csv
+
+    # Made-up measurement file.
+    path = f"{scratch_dir}/m.csv"
+    with open(path, "wb") as f:
+        f.write("Time;Vпр;P (k Pa)\n2026-01-05 00:00:00.1;1,5;\n2026-01-05 00:00:00.2;2;3\n".encode())
+    df = read_csv(spark, path)
+    assert df.columns == ["Time", "Vпр", "P (k Pa)"]
+    assert [tuple(r) for r in df.collect()] == [("2026-01-05 00:00:00.1", "1,5", None), ("2026-01-05 00:00:00.2", "2", "3")]
+
+
+def test_folder_listing(spark, scratch_dir):
+    import os
+
+    from sluice.sources.folders import list_folder
+
+    os.makedirs(f"{scratch_dir}/a.parquet")
+    with open(f"{scratch_dir}/b.csv", "w") as f:
+        f.write("x")
+    got = {(r.name, r.type, r.size) for r in list_folder(spark, scratch_dir).collect()}
+    assert got == {("a.parquet", "DIRECTORY", 0), ("b.csv", "FILE", 1)}
+    assert list_folder(spark, f"{scratch_dir}/missing").count() == 0
