@@ -123,12 +123,15 @@ def current_csv_files(
     return with_names(current_versions(versions, columns), root)
 
 
-def attach_content(keys: DataFrame, landing: DataFrame) -> DataFrame:
+def attach_content(keys: DataFrame, landing: DataFrame, keys_materialized: bool = False) -> DataFrame:
     """Rows of ``keys`` (holding the version key) with the ``content`` of that version.
 
-    One row per key even when a version was captured several times.
+    One row per key even when a version was captured several times. The key
+    table is checkpointed first unless ``keys_materialized`` says it already
+    reads from a checkpoint.
     """
-    keys = materialize(keys)
+    if not keys_materialized:
+        keys = materialize(keys)
     captures = landing.select(
         "path", "modified_at", "size", "content", F.sha2(F.col("content"), 256).alias("sha256")
     )
