@@ -99,18 +99,16 @@ def convert_valid_files(spark: SparkSession, tables_dir: str, curated_dir: str |
     landing = T.landing_files(spark, tables_dir)
     winners = materialize(_winners(spark, tables_dir))
     written = winners.where(F.col("status") == "written")
-    plan = [(r.dataset, r.path, list(r.header)) for r in written.select("dataset", "path", "header").collect()]
-    if plan:
+    if not written.isEmpty():
         staged = C.stage_rows(
             V.attach_content(written.select(*V.VERSION_KEY), landing).join(written.select("path", "dataset"), "path"),
             C.staging_dir(spark, "convert"),
         )
         root = curated_dir or C.staging_dir(spark, "curated")
-        failures = C.write_datasets(staged, plan, root, spark)
-        if any(failures.values()):
-            bad = [d for d, e in failures.items() if e]
+        failures = C.write_datasets(staged, written, root, spark)
+        if failures:
             winners = winners.withColumn(
-                "status", F.when(F.col("dataset").isin(bad), F.lit("failed")).otherwise(F.col("status"))
+                "status", F.when(F.col("dataset").isin(list(failures)), F.lit("failed")).otherwise(F.col("status"))
             )
     return winners.select("dataset", "path", "n_rows", "columns", "overwrites", "status")
 
@@ -131,13 +129,12 @@ def bulk_convert_by_header(spark: SparkSession, tables_dir: str, out_dir: str |
     """Write the winning valid files as one table per header, partitioned by dataset."""
     landing = T.landing_files(spark, tables_dir)
     winners = materialize(_winners(spark, tables_dir).where(F.col("status") == "written"))
-    plan = [(r.dataset, list(r.header)) for r in winners.select("dataset", "header").collect()]
-    if plan:
+    if not winners.isEmpty():
         staged = C.stage_rows(
             V.attach_content(winners.select(*V.VERSION_KEY), landing).join(winners.select("path", "dataset"), "path"),
             C.staging_dir(spark, "bulk-stage"),
         )
-        C.bulk_convert(staged, plan, out_dir or C.staging_dir(spark, "bulk"))
+        C.bulk_convert(staged, winners, out_dir or C.staging_dir(spark, "bulk"))
     return winners.select("dataset", F.col("columns").alias("group_header"), "n_rows")
 
 

@@ -14,6 +14,7 @@ own partition, several at a time. For very many small files,
 from __future__ import annotations
 
 import concurrent.futures as cf
+import itertools
 import uuid
 from collections.abc import Sequence
 
@@ -125,24 +126,23 @@ def partition_dir(spark: SparkSession, table: str, column: str, value: str) -> s
 
 def write_datasets(
     staging: str,
-    plan: Sequence[tuple[str, str, Sequence[str]]],
+    plan: DataFrame,
     curated_dir: str,
     spark: SparkSession,
-) -> dict[str, str | None]:
-    """Write each (dataset, path, header) of ``plan`` to ``<curated>/<dataset>.parquet``.
-
-    Each write reads only its dataset's staging partition. Files of one
-    dataset are written in the given order, so the last one stays. Returns
-    the error text per dataset that failed, None for success.
+) -> dict[str, str]:
+    """Write the files of ``plan`` (dataset, path, header, modified_at) to ``<curated>/<dataset>.parquet``.
+
+    The plan is streamed to the driver one partition at a time, sorted by
+    dataset, modification time and path, so a dataset's files are written in
+    order and the last one stays; at most :data:`WRITE_PARALLELISM` folders
+    are written at once. Each write reads only its dataset's staging
+    partition. Returns the error text of each dataset that failed.
     """
-    by_dataset: dict[str, list[tuple[str, Sequence[str]]]] = {}
-    for dataset, path, header in plan:
-        by_dataset.setdefault(dataset, []).append((path, header))
 
-    def one(dataset: str) -> tuple[str, str | None]:
+    def one(dataset: str, files: list[tuple[str, list[str]]]) -> tuple[str, str | None]:
         try:
             part = spark.read.schema(STAGED_SCHEMA).parquet(partition_dir(spark, staging, "dataset", dataset))
-            for path, header in by_dataset[dataset]:
+            for path, header in files:
                 # A file's rows were staged by the one task that held the file,
                 # so ordering within partitions keeps them in line order.
                 rows = part.where(F.col("path") == path).sortWithinPartitions("row_no")
@@ -151,8 +151,28 @@ def write_datasets(
         except Exception as exc:  # a failed folder stops only its own dataset
             return dataset, f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
 
+    ordered = plan.select("dataset", "path", "header", "modified_at").orderBy("dataset", "modified_at", "path")
+    failures: dict[str, str] = {}
+    running: set[cf.Future] = set()
+
+    def settle(block: bool) -> None:
+        if not running:
+            return
+        finished, _ = cf.wait(running, return_when=cf.FIRST_COMPLETED if block else cf.ALL_COMPLETED)
+        for fut in finished:
+            running.discard(fut)
+            dataset, error = fut.result()
+            if error:
+                failures[dataset] = error
+
     with cf.ThreadPoolExecutor(WRITE_PARALLELISM) as pool:
-        return dict(pool.map(one, list(by_dataset)))
+        for dataset, rows in itertools.groupby(ordered.toLocalIterator(), key=lambda r: r.dataset):
+            files = [(r.path, list(r.header)) for r in rows]
+            while len(running) >= WRITE_PARALLELISM:
+                settle(block=True)
+            running.add(pool.submit(one, dataset, files))
+        settle(block=False)
+    return failures
 
 
 def valid_winners(files: DataFrame, stems: DataFrame) -> DataFrame:
@@ -198,55 +218,54 @@ def group_tables(winners: DataFrame) -> DataFrame:
 MEMBERSHIP = "_membership"
 
 
-def bulk_convert(
-    staging: str, plan: Sequence[tuple[str, Sequence[str]]], out_dir: str
-) -> dict[tuple[str, ...], str]:
+def bulk_convert(staging: str, plan: DataFrame, out_dir: str) -> DataFrame:
     """Write one table per distinct header, partitioned by dataset.
 
-    ``plan`` lists (dataset, header). Only the datasets written are replaced
+    ``plan`` holds dataset and header. Only the datasets written are replaced
     (dynamic partition overwrite). A membership table names the one group
     each dataset belongs to now, so a dataset whose header changed leaves its
-    old group: :func:`read_group` serves only current members.
+    old group: :func:`read_group` serves only current members. Returns the
+    plan with each dataset's group.
     """
-    spark = SparkSession.getActiveSession()
+    spark = plan.sparkSession
     staged = read_staged(spark, staging)
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for dataset, header in plan:
-        groups.setdefault(tuple(header), []).append(dataset)
-    tables = {header: f"{out_dir.rstrip('/')}/{group_name(header)}" for header in groups}
-    for header, datasets in groups.items():
-        rows = staged.where(F.col("dataset").isin(datasets))
-        out = rows.select(*[F.get(F.col("values"), i).alias(_clean(n)) for i, n in enumerate(header)], "dataset")
+    planned = materialize(plan.select("dataset", "header").withColumn("group", group_name_col("header")))
+    # One write per distinct header; the headers, not the datasets, reach the driver.
+    for g in planned.select("group", "header").distinct().toLocalIterator():
+        members = planned.where(F.col("group") == g.group).select("dataset")
+        rows = staged.join(members, "dataset", "left_semi")
+        out = rows.select(*[F.get(F.col("values"), i).alias(_clean(n)) for i, n in enumerate(g.header)], "dataset")
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("compression", "snappy")
             .partitionBy("dataset")
-            .parquet(tables[header])
+            .parquet(f"{out_dir.rstrip('/')}/{g.group}")
         )
-    now = spark.createDataFrame(
-        [(d, group_name(h), list(h)) for h, ds in groups.items() for d in ds],
-        "dataset string, group string, header array<string>",
-    )
     membership = f"{out_dir.rstrip('/')}/{MEMBERSHIP}"
+    now = planned.select("dataset", "group", "header")
     merged = now
     if _exists(spark, membership):
         merged = spark.read.parquet(membership).join(now.select("dataset"), "dataset", "left_anti").unionByName(now)
     materialize(merged).write.mode("overwrite").parquet(membership)
-    return tables
+    return planned
 
 
-def group_name(header: Sequence[str]) -> str:
-    """Stable folder name of a header group."""
-    return "group_" + uuid.uuid5(uuid.NAMESPACE_URL, "\x1f".join(header)).hex[:16]
+def group_name_col(header: str) -> F.Column:
+    """Stable folder name of a header group, from a hash of its names in order."""
+    return F.concat(F.lit("group_"), F.substring(F.sha2(F.to_json(F.col(header)), 256), 1, 16))
 
 
 def read_group(spark: SparkSession, out_dir: str, header: Sequence[str]) -> DataFrame:
-    """Rows of one header group, current members only."""
+    """Rows of the group of one header, current members only."""
     root = out_dir.rstrip("/")
-    members = spark.read.parquet(f"{root}/{MEMBERSHIP}").where(F.col("group") == group_name(header))
+    wanted = F.array(*[F.lit(n) for n in header]).cast("array<string>")
+    members = spark.read.parquet(f"{root}/{MEMBERSHIP}").where(F.col("header") == wanted)
+    group = members.select("group").first()
     schema = ", ".join(f"`{_clean(n)}` string" for n in header) + ", dataset string"
-    table = spark.read.schema(schema).parquet(f"{root}/{group_name(header)}")
+    if group is None:
+        return spark.createDataFrame([], schema)
+    table = spark.read.schema(schema).parquet(f"{root}/{group.group}")
     return table.join(members.select("dataset"), "dataset", "left_semi")
 
 
