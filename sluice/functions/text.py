@@ -46,17 +46,31 @@ def decoded_text(content: Column | str) -> Column:
 
 
 def text_lines(text: Column | str) -> Column:
-    """All lines of a text; a CR before each LF is dropped."""
-    return F.split(_col(text), "\r?\n")
+    """All lines of a text; a CR before each LF is dropped.
+
+    A literal replace and a one-character split, both without regular
+    expressions.
+    """
+    return F.split(F.replace(_col(text), F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def is_blank(line: Column) -> Column:
     return line.rlike(BLANK_LINE)
 
 
+def is_not_blank(line: Column) -> Column:
+    """A line with some non-white-space character.
+
+    Lines starting with a visible ASCII character, nearly all of them, are
+    decided without the Unicode white-space pattern.
+    """
+    first = F.ascii(line)
+    return ((first > 32) & (first < 127)) | ((line != "") & ~is_blank(line))
+
+
 def content_lines(content: Column | str) -> Column:
     """Non-blank lines of a file: header first, then its data lines."""
-    return F.filter(text_lines(decoded_text(content)), lambda line: ~is_blank(line))
+    return F.filter(text_lines(decoded_text(content)), is_not_blank)
 
 
 def header_line(lines: Column | str) -> Column:

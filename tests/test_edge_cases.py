@@ -60,6 +60,7 @@ ODD_FILES = {
     "cp1251.csv": "Time;Vпр\n1;2\n".encode("cp1251"),
     "no_final_newline.csv": b"Time;V\xd0\xbf\xd1\x80\n1;2",
     "time_twice.csv": b"Time;time;V\xd0\xbf\xd1\x80\n1;2;3\n",
+    "unicode_blank.csv": "a;b\n\u00a0\u2003\n\x1c\x1f\n\u00a0x;y\n\t\n".encode(),
 }
 
 
@@ -82,6 +83,7 @@ def test_odd_files_counts_headers_and_cells(spark, odd_landing):
     assert got["blank_lines.csv"] == (1, ["a", "b"])
     assert got["separators.csv"][0] == 1
     assert got["wrong_sep.csv"][1] == ["a,b"]
+    assert got["unicode_blank.csv"] == (1, ["a", "b"])
 
 
 def test_odd_files_missing_names(spark, odd_landing):
