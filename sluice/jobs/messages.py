@@ -24,8 +24,14 @@ def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.late_messages(T.message_log(spark, tables_dir))
 
 
-def message_decode_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.message_decode_errors(T.message_log(spark, tables_dir)).drop("value")
+def message_decode_errors(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Undecodable messages, written with their raw value to a quarantine table."""
+    from sluice.operators.convert import staging_dir
+
+    target = quarantine_dir or staging_dir(spark, "message-quarantine")
+    errors = G.message_decode_errors(T.message_log(spark, tables_dir))
+    errors.write.mode("append").parquet(target)
+    return errors.drop("value")
 
 
 def approx_message_heavy_hitters(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
