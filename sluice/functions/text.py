@@ -153,22 +153,27 @@ def count_of(text: Column, needle: str) -> Column:
 
 
 def text_flags(content: Column | str) -> dict[str, Column]:
-    """Text-level defects of a file's bytes, one column each."""
+    """Text-level defects of a file's bytes, one column each (see :func:`header_flags`)."""
     c = _col(content)
     raw_text = c.cast("string")
-    text = decoded_text(c)
-    lines = F.split(text, "\n")
+    lines = F.split(decoded_text(c), "\n")
     # A final newline (or an empty file) does not make an extra line.
     whole_lines = F.when(
         F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)
     ).otherwise(lines)
-    first = header_line(content_lines(c))
     return {
         "valid_utf8": F.is_valid_utf8(raw_text),
         "has_bom": F.substring(c, 1, 3) == F.lit(_BOM_BYTES),
         "crlf_lines": count_of(F.make_valid_utf8(raw_text), "\r\n"),
         "blank_lines": F.size(F.filter(whole_lines, is_blank)).cast("bigint"),
         "final_newline": F.substring(c, -1, 1) == F.lit(_LF_BYTES),
-        "header_semicolons": F.coalesce(count_of(first, ";").cast("int"), F.lit(0)),
-        "header_commas": F.coalesce(count_of(first, ",").cast("int"), F.lit(0)),
+    }
+
+
+def header_flags(header_line: Column | str) -> dict[str, Column]:
+    """Separators counted in the header line (0 without one)."""
+    h = _col(header_line)
+    return {
+        "header_semicolons": F.coalesce(count_of(h, ";").cast("int"), F.lit(0)),
+        "header_commas": F.coalesce(count_of(h, ",").cast("int"), F.lit(0)),
     }

@@ -52,6 +52,7 @@ FACT_COLUMNS = (
 
 def capture_facts(landing: DataFrame) -> DataFrame:
     """Per capture: its key columns and everything derived from its bytes."""
+    flags = X.text_flags("content")
     with_lines = landing.select(
         "path",
         "modified_at",
@@ -59,7 +60,7 @@ def capture_facts(landing: DataFrame) -> DataFrame:
         F.sha2(F.col("content"), 256).alias("sha256"),
         F.substring(F.col("content"), 1, HEAD_BYTES).alias("head"),
         X.content_lines("content").alias("lines"),
-        *[c.alias(k) for k, c in X.text_flags("content").items()],
+        *[c.alias(k) for k, c in flags.items()],
     )
     with_fields = with_lines.select(
         *VERSION_KEY,
@@ -67,7 +68,7 @@ def capture_facts(landing: DataFrame) -> DataFrame:
         X.header_line("lines").alias("header_line"),
         X.header_fields(X.header_line("lines")).alias("header_fields"),
         X.data_row_count("lines").alias("n_rows"),
-        *X.text_flags("content").keys(),
+        *flags.keys(),
     )
     return with_fields.select(
         *VERSION_KEY,
@@ -75,7 +76,8 @@ def capture_facts(landing: DataFrame) -> DataFrame:
         "header_line",
         X.safe_header_names("header_fields").alias("header"),
         "n_rows",
-        *X.text_flags("content").keys(),
+        *flags.keys(),
+        *[c.alias(k) for k, c in X.header_flags("header_line").items()],
     )
 
 
@@ -132,9 +134,9 @@ def attach_content(keys: DataFrame, landing: DataFrame, keys_materialized: bool
     """
     if not keys_materialized:
         keys = materialize(keys)
-    captures = landing.select(
-        "path", "modified_at", "size", "content", F.sha2(F.col("content"), 256).alias("sha256")
-    )
+    # Non-nullable, so the join infers no extra filter that would hash every file twice.
+    digest = F.coalesce(F.sha2(F.col("content"), 256), F.lit(""))
+    captures = landing.select("path", "modified_at", "size", "content", digest.alias("sha256"))
     joined = captures.join(broadcast_if_small(keys), list(VERSION_KEY), "inner")
     return joined.dropDuplicates(list(VERSION_KEY))
 
