@@ -28,6 +28,7 @@ LIVE_FEED = "/landing/incoming/live feed.csv"
 
 
 def work_targets(spark: SparkSession, root: str | None = None) -> I.IntakeTargets:
+    """Raw, curated, log and ledger folders under ``root`` (or a fresh shared folder)."""
     base = (root or C.staging_dir(spark, "intake")).rstrip("/")
     return I.IntakeTargets(f"{base}/raw", f"{base}/curated", f"{base}/log", f"{base}/ledger")
 
@@ -67,6 +68,7 @@ def raw_archive(spark: SparkSession, tables_dir: str, raw_dir: str | None = None
 
 
 def ingest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renamed and stored events of every current CSV file."""
     files = V.current_files(T.landing_files(spark, tables_dir))
     return EV.ingest_events(files).drop("dataset")
 
@@ -114,6 +116,7 @@ def convert_valid_files(spark: SparkSession, tables_dir: str, curated_dir: str |
 
 
 def conversion_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Converted or overwritten event per dataset conversion writes."""
     return EV.conversion_events(_winners(spark, tables_dir))
 
 
@@ -163,6 +166,7 @@ def run_intake(
 
 
 def intake_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and files per event code of one intake run."""
     events = run_intake(spark, tables_dir)
     return events.groupBy("code", "audience").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("path").alias("files")

@@ -17,78 +17,96 @@ from sluice.sources import tables as T
 
 
 def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV files of the landing folder, current version each."""
     return M.file_manifest(T.landing_files(spark, tables_dir))
 
 
 def split_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landing path split into directory, file, stem and extension."""
     return M.split_paths(T.landing_files(spark, tables_dir))
 
 
 def normalize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dataset name of every CSV file path and whether cleaning changed it."""
     return M.normalize_names(T.landing_files(spark, tables_dir))
 
 
 def plan_targets(spark: SparkSession, tables_dir: str, raw_dir: str = "/raw/csv", curated_dir: str = "/curated") -> DataFrame:
+    """Raw and curated target paths of every CSV file."""
     return M.plan_targets(T.landing_files(spark, tables_dir), raw_dir, curated_dir)
 
 
 def oldest_first(spark: SparkSession, tables_dir: str, k: int = 1) -> DataFrame:
+    """The k CSV files with the earliest modification time."""
     return M.oldest_first(M.file_manifest(T.landing_files(spark, tables_dir)), k)
 
 
 def largest_files(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k largest CSV files."""
     return M.largest_files(M.file_manifest(T.landing_files(spark, tables_dir)), k)
 
 
 def ignored_landing_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing entries the intake skips, with the reason."""
     return M.ignored_landing_entries(T.landing_files(spark, tables_dir))
 
 
 def landing_folder_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries, CSV files, bytes and zero-byte files per landing directory."""
     return M.landing_folder_summary(T.landing_files(spark, tables_dir))
 
 
 def arrival_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captures, distinct versions and time range per landing path."""
     return M.arrival_versions(V.landing_versions(T.landing_files(spark, tables_dir)))
 
 
 def dedupe_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct capture with its SHA-256 and copy count."""
     return M.dedupe_captures(V.landing_versions(T.landing_files(spark, tables_dir)))
 
 
 def dataset_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed version of every file that cleans to a dataset."""
     return M.dataset_history(V.landing_versions(T.landing_files(spark, tables_dir)))
 
 
 def duplicate_content_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contents shared by two or more current CSV files."""
     cur = V.current_csv_files(T.landing_files(spark, tables_dir), ["sha256"])
     return M.duplicate_content_files(cur)
 
 
 def resolve_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files cleaning to one dataset, in rounds; the latest wins."""
     return M.resolve_name_collisions(V.current_files(T.landing_files(spark, tables_dir)))
 
 
 def dataset_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dataset stems already in the curated folder."""
     return C.dataset_catalog(T.target_catalog(spark, tables_dir))
 
 
 def flag_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each CSV file's dataset is already curated."""
     files = V.current_files(T.landing_files(spark, tables_dir))
     stems = C.dataset_catalog(T.target_catalog(spark, tables_dir))
     return C.flag_overwrites(files, stems).select("path", "dataset", "overwrites")
 
 
 def stale_catalog_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated Parquet datasets with no source file left."""
     datasets = M.csv_paths(T.landing_files(spark, tables_dir))
     return C.stale_catalog_datasets(T.target_catalog(spark, tables_dir), datasets)
 
 
 def header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Datasets whose column layout changed between versions."""
     return K.header_drift(V.landing_versions(T.landing_files(spark, tables_dir)))
 
 
 def approx_file_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of CSV file sizes."""
     return E.approx_quantiles(V.current_files(T.landing_files(spark, tables_dir)), "size")
 
 

@@ -15,24 +15,29 @@ def _manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pending_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current CSV files no intake run has finished."""
     return L.pending_files(_manifest(spark, tables_dir), T.intake_ledger(spark, tables_dir)).select(
         "path", "modified_at", "size"
     )
 
 
 def ledger_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest ledger record per file version."""
     return L.ledger_latest(T.intake_ledger(spark, tables_dir))
 
 
 def retry_failed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current file versions recorded only as failures."""
     return L.retry_failed(_manifest(spark, tables_dir), T.intake_ledger(spark, tables_dir))
 
 
 def pending_backlog_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours each pending file has waited."""
     return L.pending_backlog_age(pending_files(spark, tables_dir))
 
 
 def intake_outcome_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Handled files and bytes per UTC day and outcome."""
     return L.intake_outcome_daily(T.intake_ledger(spark, tables_dir))
 
 

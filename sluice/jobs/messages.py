@@ -9,18 +9,22 @@ from sluice.sources import tables as T
 
 
 def partition_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages, offsets, times and bytes per topic partition."""
     return G.partition_load(T.message_log(spark, tables_dir))
 
 
 def partition_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holes in each topic partition's offsets."""
     return G.partition_offset_gaps(T.message_log(spark, tables_dir))
 
 
 def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages repeating the previous message's value."""
     return G.duplicate_messages(T.message_log(spark, tables_dir))
 
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages older than one already seen at a lower offset."""
     return G.late_messages(T.message_log(spark, tables_dir))
 
 
@@ -35,6 +39,7 @@ def message_decode_errors(spark: SparkSession, tables_dir: str, quarantine_dir:
 
 
 def approx_message_heavy_hitters(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The most frequent message texts per topic."""
     return G.approx_message_heavy_hitters(T.message_log(spark, tables_dir), k)
 
 

@@ -13,15 +13,18 @@ from sluice.sources import tables as T
 
 
 def check_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each validation request carries a path."""
     return Q.check_requests(T.file_requests(spark, tables_dir))
 
 
 def check_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests whose path names no CSV file."""
     manifest = M.file_manifest(T.landing_files(spark, tables_dir))
     return Q.check_exists(T.file_requests(spark, tables_dir), manifest)
 
 
 def duplicate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths requested more than once."""
     return Q.duplicate_requests(T.file_requests(spark, tables_dir))
 
 
@@ -31,14 +34,17 @@ def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict of each validation request: its first failed check, or ok."""
     return _validated(spark, tables_dir)
 
 
 def validation_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One validation event per request."""
     return EV.validation_events(_validated(spark, tables_dir))
 
 
 def request_verdict_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and distinct paths per verdict."""
     return Q.request_verdict_summary(_validated(spark, tables_dir))
 
 
