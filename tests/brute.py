@@ -615,7 +615,7 @@ def heavy_hitter_bounds(d, k=20):
 
 
 def rank_bounds(values, q):
-    """Allowed ascending ranks (1-based) for quantile q, as in the estimate contracts."""
+    """Allowed ascending ranks (1-based) for quantile q: within 1% of n of ceil(q·n)."""
     n = len(values)
     target = math.ceil(q * n)
     slack = math.ceil(0.01 * n)
