@@ -168,3 +168,20 @@ def test_folder_listing(spark, scratch_dir):
     got = {(r.name, r.type, r.size) for r in list_folder(spark, scratch_dir).collect()}
     assert got == {("a.parquet", "DIRECTORY", 0), ("b.csv", "FILE", 1)}
     assert list_folder(spark, f"{scratch_dir}/missing").count() == 0
+
+
+def test_landing_folder_includes_zero_byte_files(spark, scratch_dir):
+    from sluice.operators.manifest import file_manifest
+    from sluice.sources.landing import read_landing_folder
+
+    # Made-up landing folder: a file, an empty file, a hidden file and a text file.
+    bodies = {"a b.csv": b"Time;V\xd0\xbf\xd1\x80\n1;2\n", "empty.csv": b"", ".hidden.csv": b"x", "notes.txt": b"y"}
+    for name, body in bodies.items():
+        with open(f"{scratch_dir}/{name}", "wb") as f:
+            f.write(body)
+    landing_df = read_landing_folder(spark, scratch_dir)
+    root = landing_df.where(F.col("path").endswith("/notes.txt")).first().path.rsplit("/", 1)[0] + "/"
+    got = {r.file: r.size for r in file_manifest(landing_df, root).collect()}
+    assert got == {"a b.csv": len(bodies["a b.csv"]), "empty.csv": 0}
+    names = {r.path.rsplit("/", 1)[1] for r in read_landing_folder(spark, scratch_dir, with_content=False).collect()}
+    assert names >= {"a b.csv", "empty.csv", "notes.txt"}
