@@ -185,3 +185,28 @@ def test_landing_folder_includes_zero_byte_files(spark, scratch_dir):
     assert got == {"a b.csv": len(bodies["a b.csv"]), "empty.csv": 0}
     names = {r.path.rsplit("/", 1)[1] for r in read_landing_folder(spark, scratch_dir, with_content=False).collect()}
     assert names >= {"a b.csv", "empty.csv", "notes.txt"}
+
+
+def test_watch_real_folder_once_per_version(spark, scratch_dir):
+    import os
+
+    from sluice.sources.landing import watch_landing_folder
+    from sluice.streaming.intake import watch
+
+    landing_dir = f"{scratch_dir}/landing"
+    os.makedirs(landing_dir)
+    # Made-up arrivals with distinct modification times.
+    for i, name in enumerate(["b.csv", "a.csv", "c.txt", "d.csv"]):
+        path = f"{landing_dir}/{name}"
+        with open(path, "wb") as f:
+            f.write(b"Time;x\n1;2\n")
+        os.utime(path, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    root = "file:" + landing_dir + "/"
+    for _ in range(2):
+        q = watch(watch_landing_folder(spark, landing_dir, max_files=1), out, ck, root=root)
+        q.awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    assert sorted(r.path.rsplit("/", 1)[1] for r in rows) == ["a.csv", "b.csv", "d.csv"]
+    batches = [b for b in q.recentProgress if b["numInputRows"] > 0]
+    assert all(b["numInputRows"] <= 1 for b in batches)
