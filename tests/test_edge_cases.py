@@ -210,3 +210,24 @@ def test_watch_real_folder_once_per_version(spark, scratch_dir):
     assert sorted(r.path.rsplit("/", 1)[1] for r in rows) == ["a.csv", "b.csv", "d.csv"]
     batches = [b for b in q.recentProgress if b["numInputRows"] > 0]
     assert all(b["numInputRows"] <= 1 for b in batches)
+
+
+def test_empty_landing_gives_no_rows(spark):
+    from sluice.operators import content as K
+    from sluice.operators import estimates as E
+    from sluice.operators import manifest as M
+    from sluice.operators import validate as Q
+    from sluice.plans.ranking import rank_within, with_row_numbers
+
+    empty = spark.createDataFrame([], LANDING_SCHEMA)
+    manifest = M.file_manifest(empty)
+    assert manifest.count() == 0
+    assert M.oldest_first(manifest, 3).count() == 0
+    assert M.largest_files(manifest).count() == 0
+    facts = V.current_csv_files(empty, ["n_rows", "header", "header_line"])
+    assert Q.file_verdicts(facts).count() == 0
+    assert K.header_groups(facts).count() == 0
+    assert E.approx_distinct_column_names(facts).first() == (0, 0)
+    assert with_row_numbers(manifest, ["path"]).count() == 0
+    assert rank_within(manifest.withColumn("dataset", F.lit("d")), ["dataset"], ["path"]).count() == 0
+    assert M.resolve_name_collisions(V.current_files(empty)).count() == 0
