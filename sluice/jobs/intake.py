@@ -147,6 +147,7 @@ def run_intake(
     root: str | None = None,
     run_id: int | None = None,
     after_write: Callable[[str], None] | None = None,
+    on_planned: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """One intake run over all pending files; returns its events."""
     targets = work_targets(spark, root)
@@ -162,6 +163,7 @@ def run_intake(
         targets,
         run_id if run_id is not None else I.now_run_id(),
         after_write=after_write,
+        on_planned=on_planned,
     ).select(*I.EVENT_COLUMNS)
 
 
@@ -187,7 +189,9 @@ class _Stop(Exception):
 def rerun_intake(spark: SparkSession, tables_dir: str, stop_after: str = "raw", root: str | None = None) -> DataFrame:
     """Stop a run after one of its writes, start again, and return the (path, code) pairs of both.
 
-    A third run must find nothing pending; it raises if it emits events.
+    ``stop_after`` names the write step: ``raw``, ``curated``, ``log`` or
+    ``ledger``. A third run must find nothing pending; it raises if it emits
+    events.
     """
     base = (root or C.staging_dir(spark, "rerun")).rstrip("/")
     first: list[DataFrame] = []
@@ -197,7 +201,7 @@ def rerun_intake(spark: SparkSession, tables_dir: str, stop_after: str = "raw",
             raise _Stop(step)
 
     try:
-        first.append(run_intake(spark, tables_dir, root=base, after_write=stop))
+        run_intake(spark, tables_dir, root=base, after_write=stop, on_planned=first.append)
     except _Stop:
         pass
     second = materialize(run_intake(spark, tables_dir, root=base))

@@ -104,11 +104,13 @@ def test_ingest_events(spark, tables):
     same_rows(intake.ingest_events(spark, d).drop("text"), brute.ingest_events(d))
 
 
-@pytest.mark.parametrize("tables", TABLES)
-def test_rerun_after_interruption(spark, tables, scratch_dir):
-    d = data_dir(tables)
-    pairs = intake.rerun_intake(spark, d, stop_after="curated", root=scratch_dir)
+@pytest.mark.parametrize("stop_after", ["raw", "curated", "log", "ledger"])
+def test_rerun_after_interruption(spark, stop_after, scratch_dir):
+    d = data_dir("odd")
+    pairs = intake.rerun_intake(spark, d, stop_after=stop_after, root=scratch_dir)
     same_rows(pairs, {(e[0], e[2]) for e in brute.run_intake_events(d)})
+    ledger = I.read_ledger(spark, f"{scratch_dir}/ledger")
+    assert ledger.select("path", "modified_at", "size").distinct().count() == len(brute._pending(d))
 
 
 @pytest.mark.parametrize("tables", TABLES)
