@@ -225,7 +225,9 @@ def drain_backlog(spark: SparkSession, tables_dir: str, k: int = 1, root: str |
     round_no = 0
     while True:
         ledger = I.read_ledger(spark, targets.ledger_dir, base_ledger)
-        pending = L.pending_files(facts, ledger)
+        # A version this drain already attempted is not taken again, whatever its outcome.
+        attempted = I.read_ledger(spark, targets.ledger_dir).select(*L.VERSION)
+        pending = L.pending_files(facts, ledger).join(attempted, L.VERSION, "left_anti")
         batch = M.oldest_first(pending.select("path", "modified_at", "size"), k).select("path")
         files = pending.join(batch, "path", "left_semi")
         if files.isEmpty():

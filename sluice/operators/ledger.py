@@ -18,9 +18,14 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 
+#: Error prefix of a failure no retry can fix, such as clashing column names.
+REFUSED = "refused: "
+
+
 def handled_versions(ledger: DataFrame) -> DataFrame:
-    """Versions some run finished: any outcome but ``failed``."""
-    return ledger.where(F.col("outcome") != "failed").select(*VERSION).distinct()
+    """Versions some run finished: any outcome but ``failed``, or a permanent refusal."""
+    done = (F.col("outcome") != "failed") | F.coalesce(F.col("error").startswith(REFUSED), F.lit(False))
+    return ledger.where(done).select(*VERSION).distinct()
 
 
 def pending_files(manifest: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -135,3 +135,32 @@ def test_report_per_dataset(spark, tables, scratch_dir):
         assert [c.column for c in r.columns] == list(next(w[3] for w in written if w[0] == r.dataset))
         assert r.text and r.dataset in r.text
     assert I.read_log(spark, f"{scratch_dir}/log").count() == len(written)
+
+
+def test_refused_file_is_not_retried(spark, scratch_dir):
+    import datetime as dt
+
+    from sluice.sources.landing import LANDING_SCHEMA
+
+    tables = f"{scratch_dir}/tables"
+    odd = data_dir("odd")
+    for name in ("target_catalog", "intake_ledger", "file_requests", "message_log"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    t0 = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    # Made-up files: one whose clean column names clash, one fine.
+    rows = [
+        ("/landing/incoming/clash.csv", t0, 0, bytearray("Time;Vпр;a b;a_b\n1;2;3;4\n".encode())),
+        ("/landing/incoming/fine.csv", t0, 0, bytearray("Time;Vпр\n1;2\n".encode())),
+    ]
+    rows = [(p, m, len(c), c) for p, m, _, c in rows]
+    spark.createDataFrame(rows, LANDING_SCHEMA).write.parquet(f"{tables}/landing_files.parquet")
+
+    first = intake.run_intake(spark, tables, root=f"{scratch_dir}/run")
+    codes = {(r.path.rsplit("/", 1)[1], r.code) for r in first.collect()}
+    assert ("clash.csv", "failed") in codes and ("fine.csv", "converted") in codes
+    assert intake.run_intake(spark, tables, root=f"{scratch_dir}/run").count() == 0
+    drained = intake.drain_backlog(spark, tables, k=1, root=f"{scratch_dir}/drain").collect()
+    assert sorted((r.path.rsplit("/", 1)[1], r.round, r.outcome) for r in drained) == [
+        ("clash.csv", 1, "failed"),
+        ("fine.csv", 2, "converted"),
+    ]
