@@ -19,9 +19,7 @@ def current_facts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFr
 
 def current_with_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current CSV versions with their bytes, one row per path."""
-    landing = T.landing_files(spark, tables_dir)
-    keys = V.current_csv_files(landing).select(*V.VERSION_KEY)
-    return V.attach_content(keys, landing)
+    return V.current_contents(T.landing_files(spark, tables_dir))
 
 
 def check_nonempty(spark: SparkSession, tables_dir: str) -> DataFrame:

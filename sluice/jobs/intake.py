@@ -42,8 +42,7 @@ def csv_to_parquet(
 ) -> DataFrame:
     """Convert one landing CSV file's current version and read the target back as cells."""
     landing = T.landing_files(spark, tables_dir).where(F.col("path") == source)
-    keys = V.current_versions(V.landing_versions(landing)).select(*V.VERSION_KEY)
-    file = V.attach_content(keys, landing)
+    file = V.current_contents(landing, csv_only=False)
     return C.csv_to_parquet(file, target or C.staging_dir(spark, "csv-to-parquet"))
 
 

@@ -152,3 +152,20 @@ def current_files(landing: DataFrame, root: str = N.LANDING_ROOT, csv_only: bool
         light = light.where(F.coalesce(N.is_csv_name(N.landing_name("path", root)), F.lit(False)))
     picked = light.groupBy("path").agg(F.max(F.struct("modified_at", "size")).alias("v"))
     return with_names(picked.select("path", "v.modified_at", "v.size"), root)
+
+
+def current_contents(landing: DataFrame, root: str = N.LANDING_ROOT, csv_only: bool = True) -> DataFrame:
+    """Current version of every path with its bytes, reading the bytes once.
+
+    Candidates are the versions with the greatest (modified_at, size) per
+    path, found from light columns alone; only their bytes are fetched
+    (through a checkpointed key table, broadcast when small), and ties among
+    them go to the greater content, compared byte by byte. Columns: path,
+    modified_at, size, content.
+    """
+    keys = materialize(current_files(landing, root, csv_only).select("path", "modified_at", "size"))
+    candidates = landing.select("path", "modified_at", "size", "content").join(
+        broadcast_if_small(keys), ["path", "modified_at", "size"], "left_semi"
+    )
+    best = candidates.groupBy("path").agg(F.max(F.struct("content", "modified_at", "size")).alias("_v"))
+    return best.select("path", "_v.modified_at", "_v.size", "_v.content")

@@ -231,3 +231,20 @@ def test_empty_landing_gives_no_rows(spark):
     assert with_row_numbers(manifest, ["path"]).count() == 0
     assert rank_within(manifest.withColumn("dataset", F.lit("d")), ["dataset"], ["path"]).count() == 0
     assert M.resolve_name_collisions(V.current_files(empty)).count() == 0
+
+
+def test_current_version_ties_go_to_greater_content(spark):
+    t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    same_head = b"Time;V\xd0\xbf\xd1\x80\n" + b"1;2\n" * 100
+    # Made-up captures: equal time and size, contents differ only after 256 bytes; plus an identical copy.
+    a = same_head + b"1;3\n"
+    b = same_head + b"1;4\n"
+    rows = [
+        (N.LANDING_ROOT + "t.csv", t, len(a), bytearray(a)),
+        (N.LANDING_ROOT + "t.csv", t, len(b), bytearray(b)),
+        (N.LANDING_ROOT + "t.csv", t, len(b), bytearray(b)),
+        (N.LANDING_ROOT + "t.csv", t - dt.timedelta(days=1), 9999, bytearray(b"x")),
+    ]
+    landing_df = spark.createDataFrame(rows, LANDING_SCHEMA)
+    got = V.current_contents(landing_df).collect()
+    assert len(got) == 1 and bytes(got[0].content) == b and got[0].size == len(b)
