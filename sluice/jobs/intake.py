@@ -95,7 +95,9 @@ def _winners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.valid_winners(files, _stems(spark, tables_dir))
 
 
-def convert_valid_files(spark: SparkSession, tables_dir: str, curated_dir: str | None = None) -> DataFrame:
+def convert_valid_files(
+    spark: SparkSession, tables_dir: str, curated_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """Write each dataset's latest valid file to its Parquet folder; announce each write."""
     landing = T.landing_files(spark, tables_dir)
     winners = materialize(_winners(spark, tables_dir))
@@ -111,6 +113,10 @@ def convert_valid_files(spark: SparkSession, tables_dir: str, curated_dir: str |
             winners = winners.withColumn(
                 "status", F.when(F.col("dataset").isin(list(failures)), F.lit("failed")).otherwise(F.col("status"))
             )
+    events = EV.conversion_events(winners).join(winners.select("dataset", "path"), "dataset").select(
+        "path", "seq", "code", "audience", F.col("target_file").alias("file"), "dataset", "text"
+    )
+    I.publish(events, log_dir or C.staging_dir(spark, "convert-log"))
     return winners.select("dataset", "path", "n_rows", "columns", "overwrites", "status")
 
 
