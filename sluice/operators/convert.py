@@ -14,6 +14,7 @@ own partition, several at a time. For very many small files,
 from __future__ import annotations
 
 import concurrent.futures as cf
+import hashlib
 import itertools
 import uuid
 from collections.abc import Sequence
@@ -101,27 +102,27 @@ def staging_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/sluice-{label}-{uuid.uuid4().hex}"
 
 
-STAGED_SCHEMA = "path string, row_no bigint, values array<string>"
+STAGED_SCHEMA = "path string, row_no bigint, values array<string>, dataset string"
+
+
+def staging_key(dataset: str) -> str:
+    """Staging partition of a dataset: the hex SHA-256 of its name, safe for any name."""
+    return hashlib.sha256(dataset.encode("utf-8")).hexdigest()
 
 
 def stage_rows(files: DataFrame, staging: str) -> str:
-    """Extract the data rows of ``files`` (dataset, path, content) into a staging table by dataset.
+    """Extract the data rows of ``files`` (dataset, path, content) into a staging table.
 
     Rows are parsed in the task that holds each file and written without a
-    shuffle; returns the staging folder.
+    shuffle, partitioned by :func:`staging_key`; returns the staging folder.
     """
-    parsed_rows(files, keep=("dataset",)).write.mode("overwrite").partitionBy("dataset").parquet(staging)
+    keyed = files.withColumn("part", F.sha2(F.col("dataset"), 256))
+    parsed_rows(keyed, keep=("dataset", "part")).write.mode("overwrite").partitionBy("part").parquet(staging)
     return staging
 
 
 def read_staged(spark: SparkSession, staging: str) -> DataFrame:
-    return spark.read.schema(STAGED_SCHEMA + ", dataset string").parquet(staging)
-
-
-def partition_dir(spark: SparkSession, table: str, column: str, value: str) -> str:
-    """Folder of one partition value of a table written with ``partitionBy``."""
-    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    return f"{table.rstrip('/')}/{column}={escape(value)}"
+    return spark.read.schema(STAGED_SCHEMA + ", part string").parquet(staging)
 
 
 def write_datasets(
@@ -141,7 +142,7 @@ def write_datasets(
 
     def one(dataset: str, files: list[tuple[str, list[str]]]) -> tuple[str, str | None]:
         try:
-            part = spark.read.schema(STAGED_SCHEMA).parquet(partition_dir(spark, staging, "dataset", dataset))
+            part = spark.read.schema(STAGED_SCHEMA).parquet(f"{staging.rstrip('/')}/part={staging_key(dataset)}")
             for path, header in files:
                 # A file's rows were staged by the one task that held the file,
                 # so ordering within partitions keeps them in line order.
