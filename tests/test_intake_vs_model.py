@@ -164,3 +164,44 @@ def test_refused_file_is_not_retried(spark, scratch_dir):
         ("clash.csv", 1, "failed"),
         ("fine.csv", 2, "converted"),
     ]
+
+
+def test_folder_intake_end_to_end(spark, scratch_dir):
+    import os
+
+    from sluice.jobs.folders import run_folder_intake
+
+    landing_dir = f"{scratch_dir}/incoming"
+    os.makedirs(landing_dir)
+    # Made-up measurement files: valid with a renamed name, header only, wrong separator, a text file.
+    files = {
+        "run 1.csv": "Time;Vпр;P (k Pa)\n2026-01-05 00:00:00.1;1,5;2\n2026-01-05 00:00:00.2;2;3\n",
+        "head.csv": "Time;Vпр\n",
+        "comma.csv": "Time,Vпр\n1,2\n",
+        "notes.txt": "not a csv\n",
+    }
+    for i, (name, body) in enumerate(files.items()):
+        path = f"{landing_dir}/{name}"
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(body)
+        os.utime(path, (1_767_000_000 + i, 1_767_000_000 + i))
+    dirs = {k: f"{scratch_dir}/{k}" for k in ("curated", "raw", "log", "ledger")}
+    events = run_folder_intake(spark, landing_dir, dirs["curated"], dirs["raw"], dirs["log"], dirs["ledger"])
+    got = {(r.path.rsplit("/", 1)[1], r.code) for r in events.collect()}
+    assert got == {
+        ("run 1.csv", "renamed"), ("run 1.csv", "stored"), ("run 1.csv", "validated"), ("run 1.csv", "converted"),
+        ("head.csv", "stored"), ("head.csv", "empty"),
+        ("comma.csv", "stored"), ("comma.csv", "invalid"),
+    }
+    table = spark.read.parquet(f"{dirs['curated']}/run_1.parquet")
+    assert table.columns == ["Time", "Vпр", "P_k_Pa"]
+    assert sorted(tuple(r) for r in table.collect()) == [("2026-01-05 00:00:00.1", "1,5", "2"), ("2026-01-05 00:00:00.2", "2", "3")]
+    again = run_folder_intake(spark, landing_dir, dirs["curated"], dirs["raw"], dirs["log"], dirs["ledger"])
+    assert again.count() == 0
+    # A re-upload under the same name is taken again and overwrites the dataset.
+    with open(f"{landing_dir}/run 1.csv", "w", encoding="utf-8") as f:
+        f.write("Time;Vпр\n2026-01-06 00:00:00.1;7\n")
+    os.utime(f"{landing_dir}/run 1.csv", (1_767_100_000, 1_767_100_000))
+    third = {r.code for r in run_folder_intake(spark, landing_dir, dirs["curated"], dirs["raw"], dirs["log"], dirs["ledger"]).collect()}
+    assert "overwritten" in third
+    assert spark.read.parquet(f"{dirs['curated']}/run_1.parquet").collect()[0][1] == "7"
