@@ -267,3 +267,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def convert_csv_path(spark: SparkSession, csv_path: str, parquet_path: str, sep: str = ";") -> None:
+    """Convert one CSV file on disk to Snappy Parquet with clean column names.
+
+    Spark's CSV reader reads the file alone with its own header; one
+    ``toDF`` renames every column in a single projection. Clashing clean
+    names raise :class:`ColumnCollision` before anything is written. The
+    plan is a scan, a projection and a write, with no shuffle.
+    """
+    from sluice.sources.csv import read_csv
+
+    df = read_csv(spark, csv_path, sep=sep)
+    clash = collisions(df.columns)
+    if clash:
+        raise ColumnCollision(f"clean column names collide: {clash}")
+    write_parquet(df.toDF(*[_clean(c) for c in df.columns]), parquet_path)

@@ -248,3 +248,19 @@ def test_current_version_ties_go_to_greater_content(spark):
     landing_df = spark.createDataFrame(rows, LANDING_SCHEMA)
     got = V.current_contents(landing_df).collect()
     assert len(got) == 1 and bytes(got[0].content) == b and got[0].size == len(b)
+
+
+def test_convert_csv_path(spark, scratch_dir):
+    from sluice.operators.convert import ColumnCollision, convert_csv_path
+
+    # Made-up measurement file and one with clashing names.
+    with open(f"{scratch_dir}/m.csv", "w", encoding="utf-8") as f:
+        f.write("Time;Vпр;P (k Pa)\n1;2;\n")
+    with open(f"{scratch_dir}/bad.csv", "w", encoding="utf-8") as f:
+        f.write("a b;a_b\n1;2\n")
+    convert_csv_path(spark, f"{scratch_dir}/m.csv", f"{scratch_dir}/m.parquet")
+    back = spark.read.parquet(f"{scratch_dir}/m.parquet")
+    assert back.columns == ["Time", "Vпр", "P_k_Pa"]
+    assert [tuple(r) for r in back.collect()] == [("1", "2", None)]
+    with pytest.raises(ColumnCollision):
+        convert_csv_path(spark, f"{scratch_dir}/bad.csv", f"{scratch_dir}/bad.parquet")
