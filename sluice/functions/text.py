@@ -34,9 +34,12 @@ def _separator_pattern(sep: str) -> str:
     return "\\" + sep if not sep.isalnum() else sep
 
 
-def _quote_aware_pattern(sep: str) -> str:
-    # A separator is outside quotes when an even number of quotes follows it.
-    return _separator_pattern(sep) + r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
+def _field_pattern(sep: str) -> str:
+    # One field and its separator, matched left to right from where the last
+    # one ended: runs of plain characters, quoted segments closed by a quote,
+    # or a quote left open up to the end of the line (the sentinel separator).
+    s = _separator_pattern(sep)
+    return rf'\G((?:[^{s}"]++|"[^"]*+"|"[^"]*?(?={s}$))*+){s}'
 
 
 def decoded_text(content: Column | str) -> Column:
@@ -92,10 +95,8 @@ def data_row_count(lines: Column | str) -> Column:
 def split_fields(line: Column | str, sep: str = SEPARATOR) -> Column:
     """Raw fields of one line, split at ``sep`` outside double quotes."""
     ln = _col(line)
-    return (
-        F.when(F.instr(ln, '"') > 0, F.split(ln, _quote_aware_pattern(sep)))
-        .otherwise(F.split(ln, _separator_pattern(sep)))
-    )
+    quoted = F.regexp_extract_all(F.concat(ln, F.lit(sep)), F.lit(_field_pattern(sep)), 1)
+    return F.when(F.instr(ln, '"') > 0, quoted).otherwise(F.split(ln, _separator_pattern(sep)))
 
 
 def unquote(field: Column) -> Column:
