@@ -5,6 +5,7 @@ Each example holds many generated items and is checked with one Spark job.
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
@@ -27,7 +28,10 @@ csv_text = st.lists(st.one_of(line, st.sampled_from(["", "  ", "\r", " "])), m
 )
 newline_style = st.sampled_from(["\n", "\r\n"])
 
-SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+# More examples with PROPERTY_EXAMPLES=<n>.
+SETTINGS = settings(
+    max_examples=int(os.environ.get("PROPERTY_EXAMPLES", "6")), deadline=None, suppress_health_check=list(HealthCheck)
+)
 
 
 @SETTINGS
