@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sluice.jobs.files import current_facts
 from sluice.jobs.landing import CURRENT_CSV_FILES_CTE
 from sluice.operators import events as EV
 from sluice.operators import manifest as M
 from sluice.operators import validate as Q
+from sluice.plans import versions as V
+from sluice.plans.materialize import broadcast_if_small, materialize
 from sluice.sources import tables as T
 
 
@@ -29,8 +31,13 @@ def duplicate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    verdicts = Q.file_verdicts(current_facts(spark, tables_dir, "n_rows", "header"))
-    return Q.validate_files(T.file_requests(spark, tables_dir), verdicts)
+    # Only requested files are read and parsed: the landing scan is cut to the
+    # requested paths (broadcast when their count is small) before any work.
+    requests_df = T.file_requests(spark, tables_dir)
+    wanted = materialize(requests_df.where(F.col("path").isNotNull()).select("path").distinct())
+    landing = T.landing_files(spark, tables_dir).join(broadcast_if_small(wanted), "path", "left_semi")
+    verdicts = Q.file_verdicts(V.current_csv_files(landing, ["n_rows", "header"]))
+    return Q.validate_files(requests_df, verdicts)
 
 
 def validate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
