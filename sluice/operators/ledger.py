@@ -24,7 +24,8 @@ REFUSED = "refused: "
 
 def handled_versions(ledger: DataFrame) -> DataFrame:
     """Versions some run finished: any outcome but ``failed``, or a permanent refusal."""
-    done = (F.col("outcome") != "failed") | F.coalesce(F.col("error").startswith(REFUSED), F.lit(False))
+    # A null error leaves the condition null, which filters like false and keeps it pushable.
+    done = (F.col("outcome") != "failed") | F.col("error").startswith(REFUSED)
     return ledger.where(done).select(*VERSION).distinct()
 
 
