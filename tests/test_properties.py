@@ -72,3 +72,23 @@ def test_parsing_matches_model(spark, files):
                 v = vals[j] if j < len(vals) else None
                 expected_cells.append((path, i, j, name, None if v == "" else v))
     assert Counter(cells) == Counter(expected_cells)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(line, min_size=1, max_size=12))
+def test_conversion_preserves_values(spark, data_lines):
+    import tempfile
+
+    from sluice.operators.convert import csv_to_parquet
+
+    text = "Time;Vпр;P (k Pa)\n" + "\n".join(data_lines) + "\n"
+    file = spark.createDataFrame([(N.LANDING_ROOT + "g.csv", bytearray(text.encode("utf-8")))], "path string, content binary")
+    got = csv_to_parquet(file, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/g.parquet")
+    f = brute.facts({"content": text.encode("utf-8")})
+    expected = []
+    for i, ln in enumerate(f["lines"][1:], start=1):
+        vals = [brute.unquote(x) for x in brute.fields_of(ln)]
+        for j, name in enumerate(f["header"]):
+            v = vals[j] if j < len(vals) else None
+            expected.append((i, j, brute.clean(name), None if v == "" else v))
+    assert Counter(tuple(r) for r in got.collect()) == Counter(expected)
