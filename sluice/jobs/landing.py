@@ -212,3 +212,50 @@ CATALOG_STEMS_SQL = r"""
 SELECT DISTINCT left(name, length(name) - length(regexp_extract(name, '^\.*[^.].*(\.[^.]*)$', 1))) AS dataset
 FROM target_catalog
 """
+
+CAPTURE_COPIES_SQL = """
+SELECT path, modified_at, size, sha256(content) AS sha256, count(*) AS copies
+FROM landing_files GROUP BY path, modified_at, size, content
+"""
+
+DATASET_VERSIONS_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT path, modified_at, size, content, {_dataset(_stem(_FILE))} AS dataset
+  FROM landing_files WHERE {_IS_CSV}
+)
+SELECT dataset, count(DISTINCT path) AS paths, count(*) AS versions,
+       min(modified_at) AS first_modified, max(modified_at) AS last_modified, sum(size) AS bytes
+FROM v GROUP BY dataset
+"""
+
+SHARED_CONTENT_SQL = f"""
+WITH cur AS (
+  SELECT path, size, content FROM (
+    SELECT path, size, content,
+           row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, size DESC, content DESC) AS rn
+    FROM landing_files WHERE {_IS_CSV}
+  ) WHERE rn = 1 AND size > 0
+)
+SELECT sha256(content) AS sha256, min(size) AS size, count(*) AS files, list_sort(list(path)) AS paths
+FROM cur GROUP BY content HAVING count(*) >= 2
+"""
+
+CATALOG_HITS_SQL = f"""
+WITH {CURRENT_CSV_FILES_CTE},
+stems AS ({CATALOG_STEMS_SQL})
+SELECT path, {_dataset(_stem(_FILE))} AS dataset,
+       {_dataset(_stem(_FILE))} IN (SELECT dataset FROM stems) AS overwrites
+FROM current_csv
+"""
+
+COLLISION_ROUNDS_SQL = f"""
+WITH {CURRENT_CSV_FILES_CTE},
+d AS (SELECT path, modified_at, {_dataset(_stem(_FILE))} AS dataset FROM current_csv),
+r AS (
+  SELECT dataset, path, modified_at,
+         CAST(row_number() OVER (PARTITION BY dataset ORDER BY modified_at, path) AS INTEGER) AS round,
+         count(*) OVER (PARTITION BY dataset) AS n
+  FROM d
+)
+SELECT dataset, path, modified_at, round, round = n AS winner FROM r WHERE n >= 2
+"""

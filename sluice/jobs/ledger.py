@@ -63,3 +63,15 @@ DAILY_OUTCOMES_SQL = """
 SELECT CAST(timezone('UTC', recorded_at) AS DATE) AS day, outcome, count(*) AS files, sum(size) AS bytes
 FROM (SELECT DISTINCT * FROM intake_ledger) GROUP BY 1, 2
 """
+
+FAILED_ONLY_SQL = f"""
+WITH {CURRENT_CSV_FILES_CTE},
+rec AS (
+  SELECT l.* FROM intake_ledger l JOIN current_csv c
+    ON l.path = c.path AND l.modified_at = c.modified_at AND l.size = c.size
+)
+SELECT path, modified_at, size, count(DISTINCT run_id) AS attempts,
+       arg_max(error, (recorded_at, run_id)) AS last_error
+FROM rec GROUP BY path, modified_at, size
+HAVING count(*) FILTER (WHERE outcome <> 'failed') = 0
+"""

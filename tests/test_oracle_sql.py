@@ -21,6 +21,12 @@ CASES = {
     "landing_folder_summary": (landing.landing_folder_summary, landing.FOLDER_SUMMARY_SQL),
     "arrival_versions": (landing.arrival_versions, landing.UPLOAD_HISTORY_SQL),
     "dataset_catalog": (landing.dataset_catalog, landing.CATALOG_STEMS_SQL),
+    "dedupe_captures": (landing.dedupe_captures, landing.CAPTURE_COPIES_SQL),
+    "dataset_history": (landing.dataset_history, landing.DATASET_VERSIONS_SQL),
+    "duplicate_content_files": (landing.duplicate_content_files, landing.SHARED_CONTENT_SQL),
+    "flag_overwrites": (landing.flag_overwrites, landing.CATALOG_HITS_SQL),
+    "resolve_name_collisions": (landing.resolve_name_collisions, landing.COLLISION_ROUNDS_SQL),
+    "retry_failed": (ledger.retry_failed, ledger.FAILED_ONLY_SQL),
     "check_requests": (requests.check_requests, requests.REQUESTS_WITH_PATH_SQL),
     "check_exists": (requests.check_exists, requests.REQUESTS_NOT_FOUND_SQL),
     "duplicate_requests": (requests.duplicate_requests, requests.REPEATED_REQUEST_PATHS_SQL),
