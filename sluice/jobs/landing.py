@@ -259,3 +259,12 @@ r AS (
 )
 SELECT dataset, path, modified_at, round, round = n AS winner FROM r WHERE n >= 2
 """
+
+STALE_CURATED_SQL = f"""
+WITH ds AS (SELECT DISTINCT {_dataset(_stem(_FILE))} AS dataset FROM landing_files WHERE {_IS_CSV}),
+e AS (
+  SELECT name, {_stem("name")} AS dataset, modified_at FROM target_catalog
+  WHERE type = 'DIRECTORY' AND {_ext("name")} = '.parquet'
+)
+SELECT name, dataset, modified_at FROM e WHERE dataset NOT IN (SELECT dataset FROM ds)
+"""

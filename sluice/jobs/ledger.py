@@ -75,3 +75,10 @@ SELECT path, modified_at, size, count(DISTINCT run_id) AS attempts,
 FROM rec GROUP BY path, modified_at, size
 HAVING count(*) FILTER (WHERE outcome <> 'failed') = 0
 """
+
+BACKLOG_AGE_SQL = f"""
+WITH pending AS ({UNHANDLED_CSV_FILES_SQL})
+SELECT path, modified_at,
+       (epoch_us(TIMESTAMPTZ '2026-04-05 00:00:00+00') - epoch_us(modified_at)) / 3600000000.0 AS age_hours
+FROM pending
+"""

@@ -27,6 +27,8 @@ CASES = {
     "flag_overwrites": (landing.flag_overwrites, landing.CATALOG_HITS_SQL),
     "resolve_name_collisions": (landing.resolve_name_collisions, landing.COLLISION_ROUNDS_SQL),
     "retry_failed": (ledger.retry_failed, ledger.FAILED_ONLY_SQL),
+    "stale_catalog_datasets": (landing.stale_catalog_datasets, landing.STALE_CURATED_SQL),
+    "pending_backlog_age": (ledger.pending_backlog_age, ledger.BACKLOG_AGE_SQL),
     "check_requests": (requests.check_requests, requests.REQUESTS_WITH_PATH_SQL),
     "check_exists": (requests.check_exists, requests.REQUESTS_NOT_FOUND_SQL),
     "duplicate_requests": (requests.duplicate_requests, requests.REPEATED_REQUEST_PATHS_SQL),
