@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import contamination, packing, token_files
+from sluice.llm.near_duplicates import near_duplicate_groups
 from sluice.llm.storage import new_folder
 
 #: Ids of a training sequence.
@@ -56,3 +57,9 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "hits.items"), 256).alias("items_sha256"),
         (F.size("hits.spans") > 0).alias("contaminated"),
     )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which group of nearly equal texts each document belongs to."""
+    groups = near_duplicate_groups(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return groups.select(F.col("key").alias("doc_id"), "group_id", "group_rows", "kept")
