@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import contamination, packing, token_files
+from sluice.llm import contamination, packing, quality, token_files
 from sluice.llm.near_duplicates import near_duplicate_groups
 from sluice.llm.storage import new_folder
 
@@ -63,3 +63,13 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which group of nearly equal texts each document belongs to."""
     groups = near_duplicate_groups(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return groups.select(F.col("key").alias("doc_id"), "group_id", "group_rows", "kept")
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good each text is, learned from two thirds of the labelled documents."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "quality")
+    model = quality.fit_quality(docs.where(~held_out).join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(model, F.col("text"), docs).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -4,7 +4,8 @@ A text is the sequence of its five-word shingles, each labelled with how often
 it occurred before. Each of several sketches takes the few shingles with the
 smallest hashes and keeps their order in the text, so two texts share a sketch
 when they agree in content and order. Texts sharing sketches are compared by
-aligning their shingle sequences within a band around the diagonal.
+aligning the sequences of their different shingles within a band around the
+diagonal.
 
 Only links that connect a group are compared, not all pairs in it: every text
 against the most central texts of each sketch it has. What was not linked is
@@ -41,8 +42,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, key: str = "
 
     Columns: row, its number as ``monotonically_increasing_id`` gives it; key;
     group_id, the smallest key of the group; group_rows; kept, true for the
-    first row of the group. Similarity is the number of shingles that two texts
-    share in order, over the number that either has. Equal texts are always in
+    first row of the group. Similarity is the number of different shingles that two
+    texts share in order, over the number that either has. Equal texts are always in
     one group, null and empty ones together; a text of fewer than five words is
     a single shingle. ``docs`` must give its rows in the same order each time
     it is read, as stored tables do.
@@ -85,8 +86,11 @@ def without_near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str =
     return left.select("document.*")
 
 
-def shingle_labels(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Document and hash of each shingle in text order; a repeated shingle has another hash each time."""
+def shingle_labels(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document and hash of each shingle in text order, and whether it is the first of its kind there.
+
+    A repeated shingle has another hash each time.
+    """
     at, hashes = window_hashes(words, SHINGLE)
     doc = words.doc[at]
     counts = words.per_doc
@@ -104,7 +108,7 @@ def shingle_labels(words: Words) -> tuple[np.ndarray, np.ndarray]:
     new = np.concatenate(([True], ranked[1:] != ranked[:-1]))[: len(own)]
     earlier = np.empty(len(own), np.uint64)
     earlier[order] = place - np.maximum.accumulate(np.where(new, place, 0))
-    return doc, mix(hashes + earlier * np.uint64(0xA24BAED4963EE407))
+    return doc, mix(hashes + earlier * np.uint64(0xA24BAED4963EE407)), earlier == 0
 
 
 def hash_of_run(hashes: np.ndarray) -> int:
@@ -117,7 +121,7 @@ def hash_of_run(hashes: np.ndarray) -> int:
 
 def order_sketches(words: Words) -> np.ndarray:
     """A row of sketches for each document; 0 throughout for one without words."""
-    doc, labels = shingle_labels(words)
+    doc, labels, _ = shingle_labels(words)
     out = np.zeros((words.last - words.first, SKETCHES), np.int64)
     if not len(doc):
         return out
@@ -145,7 +149,7 @@ def order_sketches(words: Words) -> np.ndarray:
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Share of labelled shingles that two texts have in common in the same order.
+    """Share of different shingles that two texts have in common in the same order.
 
     Only matches that far from the diagonal are left out which no two texts of
     similarity ``least`` have; below ``least`` the result may be too small.
@@ -185,9 +189,9 @@ def _sketches(text: pa.Array) -> pa.Array:
 def _shingles(text: pa.Array) -> pa.Array:
     out: list[bytes] = []
     for words in word_groups(text_bytes(text)):
-        doc, labels = shingle_labels(words)
-        cuts = np.searchsorted(doc, np.arange(words.last - words.first + 1))
-        data = labels.astype("<u4")
+        doc, labels, new = shingle_labels(words)
+        cuts = np.searchsorted(doc[new], np.arange(words.last - words.first + 1))
+        data = labels[new].astype("<u4")
         out += [data[s:e].tobytes() for s, e in zip(cuts[:-1], cuts[1:])]
     return pa.array(out, pa.binary())
 
