@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import contamination, packing, quality, token_files
+from sluice.llm import contamination, language, packing, quality, token_files
 from sluice.llm.near_duplicates import near_duplicate_groups
 from sluice.llm.storage import new_folder
 
 #: Ids of a training sequence.
 SEQUENCE = 4096
+#: Languages that texts are told apart in.
+LANGUAGES = ("de", "en", "es", "fr")
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,3 +75,15 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.fit_quality(docs.where(~held_out).join(labels, "doc_id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(model, F.col("text"), docs).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every web page, from its text, markup, address and host."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    html, url = F.col("html"), F.col("url")
+    text, declared = language.page_text(html), language.markup_language(html)
+    model = language.fit_languages(pages, LANGUAGES, text, declared)
+    found = language.with_language(
+        pages, model, LANGUAGES, text, language.address_host(url), declared, language.address_language(url)
+    )
+    return found.select("page_id", "language", "certainty")
