@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import contamination, language, packing, quality, token_files
+from sluice.llm.language_model import fit_language_model, score_texts
 from sluice.llm.near_duplicates import near_duplicate_groups
 from sluice.llm.storage import new_folder
 
@@ -87,3 +88,20 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         pages, model, LANGUAGES, text, language.address_host(url), declared, language.address_language(url)
     )
     return found.select("page_id", "language", "certainty")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each text is, learned from six sevenths of the documents."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = fit_language_model(docs.where(~held_out))
+    scores = score_texts(docs, model).withColumnRenamed("key", "doc_id")
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
