@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import contamination, language, packing, quality, token_files
+from sluice.llm import contamination, language, licenses, packing, quality, token_files
 from sluice.llm.language_model import fit_language_model, score_texts
 from sluice.llm.near_duplicates import near_duplicate_groups
 from sluice.llm.storage import new_folder
@@ -105,3 +105,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which licences' notices each document holds."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return licenses.with_licenses(docs).select("doc_id", "licenses")
