@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import contamination, language, licenses, packing, quality, token_files
+from sluice.llm import contamination, language, licenses, packing, quality, token_files, warc
 from sluice.llm.language_model import fit_language_model, score_texts
 from sluice.llm.near_duplicates import near_duplicate_groups
 from sluice.llm.storage import new_folder
@@ -111,3 +111,11 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which licences' notices each document holds."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return licenses.with_licenses(docs).select("doc_id", "licenses")
+
+
+def web_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every page to web archives, equal contents once, and reads these back."""
+    archives = warc.write_archives(_table(spark, tables_dir, "pages"), new_folder(spark, "warc"))
+    return warc.read_archives(archives).select(
+        F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
