@@ -15,6 +15,7 @@ from sluice.llm import contamination, language, licenses, packing, quality, toke
 from sluice.llm.language_model import fit_language_model, score_texts
 from sluice.llm.near_duplicates import near_duplicate_groups
 from sluice.llm.storage import new_folder
+from sluice.llm.vectors import nearest_vectors as search
 
 #: Ids of a training sequence.
 SEQUENCE = 4096
@@ -119,3 +120,8 @@ def web_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_archives(archives).select(
         F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return search(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0).withColumnRenamed("key", "vec_id")

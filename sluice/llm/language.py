@@ -105,6 +105,8 @@ def with_language(
 ) -> DataFrame:
     """``rows`` with the likeliest language, one of ``languages`` or :data:`UNKNOWN`, and its probability.
 
+    Columns that already have the names ``language`` and ``certainty`` are replaced.
+
     Evidence that is null, empty or names another language says nothing. A
     text without letters or digits leaves the decision to the other evidence.
     Where nothing speaks for any language, the shares of all rows decide.
@@ -121,7 +123,8 @@ def with_language(
     best = odds.withColumn("best", F.array_max("odds"))
     sure = 1 / F.aggregate("odds", F.lit(0.0), lambda n, x: n + F.exp(x - F.col("best")))
     name = F.element_at(F.array(*map(F.lit, names)), F.array_position("odds", F.col("best")).cast("int"))
-    return best.select("row.*", name.alias(language), sure.alias(certainty))
+    kept = [F.col("row")[c].alias(c) for c in rows.columns if c not in (language, certainty)]
+    return best.select(*kept, name.alias(language), sure.alias(certainty))
 
 
 def _text_clues(rows: DataFrame, model: np.ndarray):
