@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.storage import stored
-from sluice.llm.text import text_bytes, word_groups
+from sluice.llm.text import LETTERS, text_bytes, word_groups
 from sluice.plans.materialize import broadcast_if_small
 
 #: A language that none of the given ones explains.
@@ -83,8 +83,8 @@ def fit_languages(texts: DataFrame, languages: Sequence[str], text: Column, lang
 
 
 def trigrams(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """First text of a group, then text and hashed cell of each byte trigram around a letter or digit."""
-    for words in word_groups(texts):
+    """First text of a group, then text and hashed cell of each byte trigram around a letter."""
+    for words in word_groups(texts, LETTERS):
         data = words.data.astype(np.uint32)
         inside = np.flatnonzero(data[1:-1]) + 1
         code = (data[inside - 1] << 16 | data[inside] << 8 | data[inside + 1]) * np.uint32(0x9E3779B1)
@@ -108,7 +108,7 @@ def with_language(
     Columns that already have the names ``language`` and ``certainty`` are replaced.
 
     Evidence that is null, empty or names another language says nothing. A
-    text without letters or digits leaves the decision to the other evidence.
+    text without letters leaves the decision to the other evidence.
     Where nothing speaks for any language, the shares of all rows decide.
     """
     names = [*languages, UNKNOWN]

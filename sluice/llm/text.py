@@ -24,6 +24,8 @@ LETTERS_AND_DIGITS = np.array(
     [b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 0 for b in range(256)],
     dtype=np.uint8,
 )
+#: The same, but digits separate words too.
+LETTERS = np.where(np.isin(np.arange(256), np.arange(48, 58)), 0, LETTERS_AND_DIGITS).astype(np.uint8)
 #: Folds A-Z to a-z; only blanks, tabs and line ends separate words. Zero bytes become 255, which UTF-8 never has.
 NON_BLANKS = np.array(
     [b + 32 if 65 <= b <= 90 else 0 if b == 32 or 9 <= b <= 13 else b or 255 for b in range(256)], dtype=np.uint8
