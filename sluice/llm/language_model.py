@@ -80,7 +80,7 @@ def fit_language_model(texts: DataFrame, text: str = "text") -> LanguageModel:
     counts = texts.mapInArrow(_count_words, "word long, ending long, n long")
     counts = stored(counts.groupBy("word", "ending").agg(F.sum("n").alias("n")), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("types")).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    common = _commonest(counts).toPandas().sort_values(["n", "word"], ascending=[False, True])
     words = common["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     vocabulary = Vocabulary(np.sort(words[:OWN]), words[order], common["n"].to_numpy(np.int64)[order])
@@ -95,6 +95,18 @@ def fit_language_model(texts: DataFrame, text: str = "text") -> LanguageModel:
     return LanguageModel(vocabulary, counts, int(total.tokens), int(total.types), weights, size)
 
 
+def _commonest(counts: DataFrame) -> DataFrame:
+    """At most :data:`COMMON` words: all above a count that few enough reach."""
+    step = F.floor(F.log2("n") * 32)
+    reached, least = 0, None
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():  # at most 2,016 rows
+        reached += row["count"]
+        if reached > COMMON:
+            break
+        least = row.step
+    return counts.where(step >= least) if least is not None else counts.limit(0)
+
+
 def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text of ``docs``; null counts as empty.
 

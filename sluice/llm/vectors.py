@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.storage import stored
 
-#: Vectors that the centres are fitted to, and the most centres.
+#: About how many vectors the centres are fitted to, and the most centres.
 SAMPLE, MOST_LISTS = 100_000, 4096
 #: Vectors for each centre.
 LIST_SIZE = 250
@@ -100,7 +100,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, key: str =
     few = rows.select("key", "vector").withColumn("place", F.dense_rank().over(first)).where(F.col("place") <= k + 1)
     distinct = stored(few.groupBy("vector").agg(F.sort_array(F.collect_set("key")).alias("keys")), "distinct-vectors")
     count = distinct.count()
-    sample = distinct.orderBy(F.xxhash64("vector")).limit(SAMPLE) if count > SAMPLE else distinct
+    sample = distinct.where(F.xxhash64("vector") < int(2**64 * SAMPLE / count) - 2**63) if count > SAMPLE else distinct
     fitted = np.array([r.vector for r in sample.select("vector").toLocalIterator()], np.float32)
     graph = CentreGraph.fit(_unit(fitted), min(MOST_LISTS, -(-count // LIST_SIZE))) if count else None
     known = vectors.sparkSession.sparkContext.broadcast(graph)
