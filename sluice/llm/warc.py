@@ -119,7 +119,7 @@ def reachable(starts: DataFrame, links: DataFrame, steps: int) -> DataFrame:
         found = stored(found.unionByName(further).distinct(), "reached")
         second = jumps.select("path", F.col("at").alias("next"), F.col("next").alias("last"))
         jumps = stored(jumps.join(second, ["path", "next"]).select("path", "at", F.col("last").alias("next")), "jumps")
-    return found.join(links.select("path", "at"), ["path", "at"], "left_semi")
+    return found
 
 
 def gzip_member(data: bytes) -> bytes:
