@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType
+from pyspark.sql.types import BinaryType, DoubleType
 
 from sluice.llm.text import NON_BLANKS, text_bytes, word_groups
 
@@ -91,7 +91,7 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality")
     found = [r for part in parts for r in part]
     if not found:
         return None
-    counts = np.array([r.counts for r in found], np.float32)
+    counts = np.array([np.frombuffer(r.counts, np.float32) for r in found])
     shares = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
     weight = np.log((1 + len(found)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     centre = (shares * weight).mean(axis=0)
@@ -132,6 +132,6 @@ def text_counts(column: pa.Array):
         yield out
 
 
-@F.arrow_udf(ArrayType(FloatType()))
+@F.arrow_udf(BinaryType())
 def _counts(column: pa.Array) -> pa.Array:
-    return pa.array([row for part in text_counts(column) for row in part], pa.list_(pa.float32()))
+    return pa.array([row.tobytes() for part in text_counts(column) for row in part], pa.binary())

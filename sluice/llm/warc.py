@@ -40,7 +40,9 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
 
     Of pages with equal contents the one with the largest key is stored and the
     others refer to it. Null contents count as empty, and null keys as the
-    smallest. ``date`` is the capture time in the records.
+    smallest; of repeated rows one is stored. ``date`` is the capture time in
+    the records. ``pages`` must give its rows in the same order each time it is
+    read, as stored tables do.
     """
     rows = pages.select(
         F.monotonically_increasing_id().alias("row"),
