@@ -41,7 +41,13 @@ def run_folder_intake(
     targets = I.IntakeTargets(raw_dir, curated_dir, log_dir, ledger_dir)
     ledger = I.read_ledger(spark, ledger_dir)
     stems = CAT.dataset_catalog(list_folder(spark, curated_dir))
-    files = V.current_csv_files(landing, ["n_rows", "header"], root=root)
-    pending = L.pending_files(files, ledger)
-    events = I.run(pending, landing, stems, targets, run_id if run_id is not None else I.now_run_id())
+    pending = V.current_csv_files(landing, ["n_rows", "header"], root=root, handled=L.handled_versions(ledger))
+    events = I.run(
+        pending,
+        landing,
+        stems,
+        targets,
+        run_id if run_id is not None else I.now_run_id(),
+        written=L.written_versions(ledger),
+    )
     return events.select(*I.EVENT_COLUMNS)

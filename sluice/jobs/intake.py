@@ -73,8 +73,7 @@ def ingest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pending_facts(spark: SparkSession, tables_dir: str, ledger: DataFrame) -> DataFrame:
-    files = current_facts(spark, tables_dir, "n_rows", "header")
-    return L.pending_files(files, ledger)
+    return V.current_csv_files(T.landing_files(spark, tables_dir), ["n_rows", "header"], handled=L.handled_versions(ledger))
 
 
 def ingest_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -167,6 +166,7 @@ def run_intake(
         stems,
         targets,
         run_id if run_id is not None else I.now_run_id(),
+        written=L.written_versions(ledger),
         after_write=after_write,
         on_planned=on_planned,
     ).select(*I.EVENT_COLUMNS)

@@ -93,8 +93,21 @@ def csv_to_parquet(file: DataFrame, target: str) -> DataFrame:
     clash = collisions(header)
     if clash:
         raise ColumnCollision(f"clean column names collide: {clash}")
-    write_parquet(as_columns(parsed_rows(file), header), target)
-    return cells_of(spark.read.parquet(target))
+    staging = staging_dir(spark, "csv")
+    parsed_rows(file).write.parquet(staging)
+    exact = case_sensitive(spark)
+    rows = exact.read.parquet(staging).sortWithinPartitions("row_no")
+    write_parquet(as_columns(rows, header), target)
+    return cells_of(exact.read.parquet(target))
+
+
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session beside ``spark`` in which column names may differ in case alone."""
+    exact = spark.newSession()
+    for name in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
+        exact.conf.set(name, spark.conf.get(name))
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return exact
 
 
 def staging_dir(spark: SparkSession, label: str) -> str:
@@ -140,9 +153,11 @@ def write_datasets(
     partition. Returns the error text of each dataset that failed.
     """
 
+    exact = case_sensitive(spark)
+
     def one(dataset: str, files: list[tuple[str, list[str]]]) -> tuple[str, str | None]:
         try:
-            part = spark.read.schema(STAGED_SCHEMA).parquet(f"{staging.rstrip('/')}/part={staging_key(dataset)}")
+            part = exact.read.schema(STAGED_SCHEMA).parquet(f"{staging.rstrip('/')}/part={staging_key(dataset)}")
             for path, header in files:
                 # A file's rows were staged by the one task that held the file,
                 # so ordering within partitions keeps them in line order.
@@ -247,7 +262,7 @@ def bulk_convert(staging: str, plan: DataFrame, out_dir: str) -> DataFrame:
 
 def group_name_col(header: str) -> F.Column:
     """Stable folder name of a header group, from a hash of its names in order."""
-    return F.concat(F.lit("group_"), F.substring(F.sha2(F.to_json(F.col(header)), 256), 1, 16))
+    return F.concat(F.lit("group_"), F.sha2(F.to_json(F.col(header)), 256))
 
 
 def read_group(spark: SparkSession, out_dir: str, header: Sequence[str]) -> DataFrame:

@@ -18,17 +18,28 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 
-#: Error prefix of a failure no retry can fix, such as clashing column names.
-REFUSED = "refused: "
-
-
 def handled_versions(ledger: DataFrame) -> DataFrame:
-    """Versions some run finished: any outcome but ``failed``, or a permanent refusal."""
-    # A null error leaves the condition null, which filters like false and keeps it pushable.
-    done = (F.col("outcome") != "failed") | F.col("error").startswith(REFUSED)
+    """Versions some run finished: any outcome but ``failed``.
+
+    A ledger that runs write also has the column ``final``, true for a failure
+    that no retry can mend, such as clashing column names.
+    """
+    done = F.col("outcome") != "failed"
+    if "final" in ledger.columns:
+        done = done | F.col("final")
     return ledger.where(done).select(*VERSION).distinct()
 
 
+def written_versions(ledger: DataFrame) -> DataFrame:
+    """Per dataset, the (modified_at, path) of the version its curated folder holds."""
+    return (
+        ledger.where(F.col("outcome").isin("converted", "overwritten") & F.col("dataset").isNotNull())
+        .groupBy("dataset")
+        .agg(F.max(F.struct("modified_at", "path")).alias("_w"))
+        .select("dataset", F.col("_w.modified_at").alias("modified_at"), F.col("_w.path").alias("path"))
+    )
+
+
 def pending_files(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
     """Current CSV files whose version no run has finished; failures are retried."""
     return manifest.join(handled_versions(ledger), VERSION, "left_anti")

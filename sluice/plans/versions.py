@@ -5,14 +5,16 @@ every re-upload (one path may hold a large share of all rows). The plan
 therefore never moves file bytes by path:
 
 1. *Facts* are computed where each capture lies, in one map-only pass over
-   the bytes: SHA-256, the first bytes, the non-blank line count and the
-   header. Only these light columns leave the task.
+   the bytes: SHA-256, the non-blank line count and the header. Only these
+   light columns leave the task.
 2. Captures collapse into *versions* by (path, modified_at, size, sha256),
    a key spread over all versions, with partial aggregation before the
    shuffle.
 3. The *current version* of a path is the greatest (modified_at, size,
-   content) per path, again a partially aggregated ``max`` over light rows,
-   so a path with many re-uploads sends one row per map task.
+   content) per path. It is chosen from light columns before any bytes are
+   read, so a path with many re-uploads sends one row per map task and only
+   its current version is parsed. Contents decide between captures of one
+   time and size.
 4. Queries that need the bytes of chosen versions join them back by version
    key (:func:`attach_content`): broadcast when the key table is checked to
    be small, otherwise a shuffle spread by version, not by path.
@@ -30,13 +32,8 @@ from sluice.functions import text as X
 from sluice.plans.materialize import broadcast_if_small, materialize
 
 VERSION_KEY = ("path", "modified_at", "size", "sha256")
-#: Leading bytes kept per version to order versions by content without
-#: moving the content; versions equal in these bytes fall back to SHA-256.
-HEAD_BYTES = 256
-_ORDER = ("modified_at", "size", "head", "sha256")
 
 FACT_COLUMNS = (
-    "head",
     "header_line",
     "header",
     "n_rows",
@@ -50,21 +47,21 @@ FACT_COLUMNS = (
 )
 
 
-def capture_facts(landing: DataFrame) -> DataFrame:
-    """Per capture: its key columns and everything derived from its bytes."""
+def capture_facts(landing: DataFrame, *keep: str) -> DataFrame:
+    """Per capture: its key columns, everything derived from its bytes, and the columns ``keep``."""
     flags = X.text_flags("content")
     with_lines = landing.select(
         "path",
         "modified_at",
         "size",
         F.sha2(F.col("content"), 256).alias("sha256"),
-        F.substring(F.col("content"), 1, HEAD_BYTES).alias("head"),
+        *keep,
         X.content_lines("content").alias("lines"),
         *[c.alias(k) for k, c in flags.items()],
     )
     with_fields = with_lines.select(
         *VERSION_KEY,
-        "head",
+        *keep,
         X.header_line("lines").alias("header_line"),
         X.header_fields(X.header_line("lines")).alias("header_fields"),
         X.data_row_count("lines").alias("n_rows"),
@@ -72,7 +69,7 @@ def capture_facts(landing: DataFrame) -> DataFrame:
     )
     return with_fields.select(
         *VERSION_KEY,
-        "head",
+        *keep,
         "header_line",
         X.safe_header_names("header_fields").alias("header"),
         "n_rows",
@@ -109,20 +106,29 @@ def with_names(df: DataFrame, root: str = N.LANDING_ROOT) -> DataFrame:
     )
 
 
-def current_versions(versions: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """The current version of every path: latest modified_at, then larger size,
-    then greater content. Keeps path, the ordering keys and ``columns``."""
-    payload = [c for c in columns if c not in ("path", *_ORDER)]
-    picked = versions.groupBy("path").agg(F.max(F.struct(*_ORDER, *payload)).alias("v"))
-    return picked.select("path", *[F.col(f"v.{c}").alias(c) for c in (*_ORDER, *payload)])
-
-
 def current_csv_files(
-    landing: DataFrame, columns: Sequence[str] = (), root: str = N.LANDING_ROOT
+    landing: DataFrame,
+    columns: Sequence[str] = (),
+    root: str = N.LANDING_ROOT,
+    handled: DataFrame | None = None,
 ) -> DataFrame:
-    """Current version of every CSV file (the manifest), with name parts and ``columns``."""
-    versions = landing_versions(landing, root).where("is_csv")
-    return with_names(current_versions(versions, columns), root)
+    """Current version of every CSV file, with sha256, name parts and the facts in ``columns``.
+
+    The current version is the one with the latest modified_at, then the larger
+    size, then the greater content. It is chosen from light columns, and
+    versions in ``handled`` are left out, before any file is read and parsed.
+    Contents are compared only where one was captured several times.
+    """
+    current = current_files(landing, root)
+    if handled is not None:
+        current = current.join(handled, ["path", "modified_at", "size"], "left_anti")
+    keys = materialize(current.select("path", "modified_at", "size", "captures"))
+    chosen = landing.join(broadcast_if_small(keys), ["path", "modified_at", "size"])
+    facts = capture_facts(chosen.withColumn("tie", F.when(F.col("captures") > 1, F.col("content"))), "tie")
+    wanted = [c for c in columns if c not in VERSION_KEY]
+    versions = facts.groupBy(*VERSION_KEY).agg(*[F.first(c).alias(c) for c in ("tie", *wanted)])
+    picked = versions.groupBy("path").agg(F.max(F.struct("tie", "modified_at", "size", "sha256", *wanted)).alias("v"))
+    return with_names(picked.select("path", *[f"v.{c}" for c in ("modified_at", "size", "sha256", *wanted)]), root)
 
 
 def attach_content(keys: DataFrame, landing: DataFrame, keys_materialized: bool = False) -> DataFrame:
@@ -134,15 +140,15 @@ def attach_content(keys: DataFrame, landing: DataFrame, keys_materialized: bool
     """
     if not keys_materialized:
         keys = materialize(keys)
-    # Non-nullable, so the join infers no extra filter that would hash every file twice.
-    digest = F.coalesce(F.sha2(F.col("content"), 256), F.lit(""))
-    captures = landing.select("path", "modified_at", "size", "content", digest.alias("sha256"))
-    joined = captures.join(broadcast_if_small(keys), list(VERSION_KEY), "inner")
-    return joined.dropDuplicates(list(VERSION_KEY))
+    captures = landing.select("path", "modified_at", "size", "content")
+    joined = captures.join(broadcast_if_small(keys), ["path", "modified_at", "size"])
+    # Only the bytes of matching captures are hashed.
+    same = joined.where(F.sha2(F.col("content"), 256) == F.col("sha256"))
+    return same.dropDuplicates(list(VERSION_KEY))
 
 
 def current_files(landing: DataFrame, root: str = N.LANDING_ROOT, csv_only: bool = True) -> DataFrame:
-    """Current (path, modified_at, size) per path, read without file bytes.
+    """Current (path, modified_at, size) per path and how often it was captured, read without file bytes.
 
     Ties in (modified_at, size) between versions that differ only in content
     do not change these columns, so the bytes are never scanned.
@@ -150,8 +156,9 @@ def current_files(landing: DataFrame, root: str = N.LANDING_ROOT, csv_only: bool
     light = landing.select("path", "modified_at", "size")
     if csv_only:
         light = light.where(F.coalesce(N.is_csv_name(N.landing_name("path", root)), F.lit(False)))
-    picked = light.groupBy("path").agg(F.max(F.struct("modified_at", "size")).alias("v"))
-    return with_names(picked.select("path", "v.modified_at", "v.size"), root)
+    counted = light.groupBy("path", "modified_at", "size").agg(F.count(F.lit(1)).alias("captures"))
+    picked = counted.groupBy("path").agg(F.max(F.struct("modified_at", "size", "captures")).alias("v"))
+    return with_names(picked.select("path", "v.modified_at", "v.size", "v.captures"), root)
 
 
 def current_contents(landing: DataFrame, root: str = N.LANDING_ROOT, csv_only: bool = True) -> DataFrame:
