@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.storage import stored
+from sluice.llm.text import release_memory
 from sluice.llm.tokens import encoder
 from sluice.plans.ranking import with_row_numbers
 
@@ -46,6 +47,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int, key: s
                 [keys, pa.array(start), pa.array(length), pa.array(pieces, pa.binary()), pa.array(total)],
                 names=["key", "start", "length", "ids", "doc_tokens"],
             )
+            release_memory()
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     return rows.mapInArrow(cut, "key long, start long, length long, ids binary, doc_tokens long")

@@ -61,7 +61,14 @@ class Words:
 
 def text_bytes(column: pa.Array) -> list[bytes]:
     """The texts of an Arrow column in UTF-8; null is an empty text."""
-    return column.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    texts = column.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    release_memory()
+    return texts
+
+
+def release_memory() -> None:
+    """Give back what Arrow keeps of earlier batches, as Spark's Python workers live on between tasks."""
+    pa.default_memory_pool().release_unused()
 
 
 def word_groups(texts: list[bytes], fold: np.ndarray = LETTERS_AND_DIGITS) -> Iterator[Words]:
