@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 
 from sluice.llm.storage import stored
 from sluice.llm.text import release_memory
-from sluice.llm.tokens import encoder
+from sluice.llm.tokens import Encoder, encoder
 from sluice.plans.ranking import with_row_numbers
 
+#: Documents whose ids are held in memory at once.
+_DOCUMENTS = 1000
+
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The ids of every text, followed by ``end_id``, in pieces of at most ``size`` ids.
@@ -34,25 +37,29 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int, key: s
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         for batch in batches:
-            rows, pieces = [], []
-            for i, value in enumerate(batch.column("text")):
-                ids = np.append(encode.encode(value.as_py() or ""), np.uint32(end_id)).astype("<u4")
-                for start in range(0, len(ids), size):
-                    piece = ids[start : start + size]
-                    rows.append((i, start, len(piece), len(ids)))
-                    pieces.append(piece.tobytes())
-            at, start, length, total = np.array(rows, np.int64).reshape(-1, 4).T
-            keys = batch.column("key").take(pa.array(at))
-            yield pa.RecordBatch.from_arrays(
-                [keys, pa.array(start), pa.array(length), pa.array(pieces, pa.binary()), pa.array(total)],
-                names=["key", "start", "length", "ids", "doc_tokens"],
-            )
+            for first in range(0, batch.num_rows, _DOCUMENTS):
+                yield _pieces(batch.slice(first, _DOCUMENTS), encode, end_id, size)
             release_memory()
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     return rows.mapInArrow(cut, "key long, start long, length long, ids binary, doc_tokens long")
 
 
+def _pieces(docs: pa.RecordBatch, encode: Encoder, end_id: int, size: int) -> pa.RecordBatch:
+    rows, pieces = [], []
+    for i, value in enumerate(docs.column("text")):
+        ids = np.append(encode.encode(value.as_py() or ""), np.uint32(end_id)).astype("<u4")
+        for start in range(0, len(ids), size):
+            piece = ids[start : start + size]
+            rows.append((i, start, len(piece), len(ids)))
+            pieces.append(piece.tobytes())
+    at, start, length, total = np.array(rows, np.int64).reshape(-1, 4).T
+    return pa.RecordBatch.from_arrays(
+        [docs.column("key").take(pa.array(at)), pa.array(start), pa.array(length), pa.array(pieces, pa.binary()), pa.array(total)],
+        names=["key", "start", "length", "ids", "doc_tokens"],
+    )
+
+
 def pack(pieces: DataFrame, size: int) -> DataFrame:
     """``pieces`` with the sequence_id and offset of each, by shortest-pack-first on lengths.
 

@@ -7,6 +7,7 @@ longer text makes a larger group.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 #: Bytes of text handled at once.
 GROUP_BYTES = 1 << 20
+#: Returns freed memory to the system; only some C libraries have it.
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
 
 #: Folds A-Z to a-z; every other ASCII byte but digits and letters separates words.
 LETTERS_AND_DIGITS = np.array(
@@ -67,8 +70,10 @@ def text_bytes(column: pa.Array) -> list[bytes]:
 
 
 def release_memory() -> None:
-    """Give back what Arrow keeps of earlier batches, as Spark's Python workers live on between tasks."""
+    """Give back what Arrow and the C library keep of earlier batches, as Spark's Python workers live on between tasks."""
     pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
 
 
 def word_groups(texts: list[bytes], fold: np.ndarray = LETTERS_AND_DIGITS) -> Iterator[Words]:

@@ -13,7 +13,7 @@ _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([^\w\s']*)\Z")
 #: Python counts these as blanks, tokenizers do not.
 _ODD_BLANKS = re.compile("[\x1c-\x1f\x85]")
 #: Entries of each memory of encoded words.
-_MEMORY = 300_000
+_MEMORY = 150_000
 
 
 class Encoder:
