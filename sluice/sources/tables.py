@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 LANDING_FILES = "landing_files"
+LANDING_CAPTURES = "landing_captures"
 FILE_REQUESTS = "file_requests"
 TARGET_CATALOG = "target_catalog"
 INTAKE_LEDGER = "intake_ledger"
@@ -29,6 +30,11 @@ def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LANDING_FILES)
 
 
+def landing_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each landing file was captured: capture_id, path, modified_at, size, captured_at."""
+    return read_table(spark, tables_dir, LANDING_CAPTURES)
+
+
 def file_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation requests: request_id, path, requested_at, requested_by."""
     return read_table(spark, tables_dir, FILE_REQUESTS)
