@@ -9,13 +9,15 @@ folder this job appends to, so a rerun takes only new or changed files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from sluice.operators import catalog as CAT
 from sluice.operators import intake as I
 from sluice.operators import ledger as L
 from sluice.plans import versions as V
 from sluice.sources.folders import list_folder
-from sluice.sources.landing import read_landing_folder
+from sluice.sources.landing import read_landing_folder, watch_landing_folder
+from sluice.streaming import intake as SI
 
 
 def qualified(spark: SparkSession, folder: str) -> str:
@@ -51,3 +53,31 @@ def run_folder_intake(
         written=L.written_versions(ledger),
     )
     return events.select(*I.EVENT_COLUMNS)
+
+
+def run_folder_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    curated_dir: str,
+    raw_dir: str,
+    log_dir: str,
+    ledger_dir: str,
+    checkpoint: str,
+    max_files: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """The same intake as a stream of new files, at most ``max_files`` per run, oldest first.
+
+    Spark's file stream gives no row for an empty file or for a new upload
+    under a name it has seen. :func:`run_folder_intake` with the same ledger
+    takes those, so schedule it beside the stream.
+    """
+    return SI.run_stream(
+        watch_landing_folder(spark, landing_dir, max_files),
+        I.read_ledger(spark, ledger_dir).limit(0),
+        CAT.dataset_catalog(list_folder(spark, curated_dir)),
+        I.IntakeTargets(raw_dir, curated_dir, log_dir, ledger_dir),
+        checkpoint,
+        available_now,
+        root=qualified(spark, landing_dir) + "/",
+    )

@@ -77,16 +77,27 @@ def _pending_facts(spark: SparkSession, tables_dir: str, ledger: DataFrame) -> D
 
 
 def ingest_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Store every pending file under its dataset in the raw zone and announce it."""
+    """Store every pending file under its dataset in the raw zone and announce it.
+
+    Stored versions are recorded last, so a later call with the same ``root``
+    takes only new ones and a stopped call loses none.
+    """
     targets = work_targets(spark, root)
     landing = T.landing_files(spark, tables_dir)
-    pending = materialize(_pending_facts(spark, tables_dir, T.intake_ledger(spark, tables_dir)))
+    record = f"{targets.ledger_dir}-stored"
+    handled = L.handled_versions(T.intake_ledger(spark, tables_dir))
+    if A.folder_exists(spark, record):
+        handled = handled.unionByName(spark.read.parquet(record).select(*L.VERSION))
+    pending = materialize(V.current_csv_files(landing, handled=handled))
+    events = EV.ingest_events(pending)
+    if pending.isEmpty():
+        return events
     kept = materialize(A.kept_per_dataset(pending))
     content = V.attach_content(kept.select(*V.VERSION_KEY), landing).join(kept.select("path", "dataset"), "path")
     A.write_raw(content, targets.raw_dir)
-    stored = pending.select(*L.VERSION, "dataset", F.current_timestamp().alias("stored_at"))
-    stored.write.mode("append").parquet(f"{targets.ledger_dir}-stored")
-    return EV.ingest_events(pending)
+    I.publish(events, targets.log_dir)
+    pending.select(*L.VERSION, "dataset", F.current_timestamp().alias("stored_at")).write.mode("append").parquet(record)
+    return events
 
 
 def _winners(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import concurrent.futures as cf
 import hashlib
-import itertools
 import uuid
 from collections.abc import Sequence
 
@@ -144,30 +143,27 @@ def write_datasets(
     curated_dir: str,
     spark: SparkSession,
 ) -> dict[str, str]:
-    """Write the files of ``plan`` (dataset, path, header, modified_at) to ``<curated>/<dataset>.parquet``.
+    """Write the file of each dataset in ``plan`` (dataset, path, header) to ``<curated>/<dataset>.parquet``.
 
-    The plan is streamed to the driver one partition at a time, sorted by
-    dataset, modification time and path, so a dataset's files are written in
-    order and the last one stays; at most :data:`WRITE_PARALLELISM` folders
-    are written at once. Each write reads only its dataset's staging
-    partition. Returns the error text of each dataset that failed.
+    ``plan`` names one file per dataset. It is streamed to the driver one
+    partition at a time, and at most :data:`WRITE_PARALLELISM` folders are
+    written at once. Each write reads only its dataset's staging partition.
+    Returns the error text of each dataset that failed.
     """
 
     exact = case_sensitive(spark)
 
-    def one(dataset: str, files: list[tuple[str, list[str]]]) -> tuple[str, str | None]:
+    def one(dataset: str, path: str, header: list[str]) -> tuple[str, str | None]:
         try:
             part = exact.read.schema(STAGED_SCHEMA).parquet(f"{staging.rstrip('/')}/part={staging_key(dataset)}")
-            for path, header in files:
-                # A file's rows were staged by the one task that held the file,
-                # so ordering within partitions keeps them in line order.
-                rows = part.where(F.col("path") == path).sortWithinPartitions("row_no")
-                write_parquet(as_columns(rows, header), f"{curated_dir.rstrip('/')}/{dataset}.parquet")
+            # A file's rows were staged by the one task that held the file,
+            # so ordering within partitions keeps them in line order.
+            rows = part.where(F.col("path") == path).sortWithinPartitions("row_no")
+            write_parquet(as_columns(rows, header), f"{curated_dir.rstrip('/')}/{dataset}.parquet")
             return dataset, None
         except Exception as exc:  # a failed folder stops only its own dataset
             return dataset, f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
 
-    ordered = plan.select("dataset", "path", "header", "modified_at").orderBy("dataset", "modified_at", "path")
     failures: dict[str, str] = {}
     running: set[cf.Future] = set()
 
@@ -182,11 +178,10 @@ def write_datasets(
                 failures[dataset] = error
 
     with cf.ThreadPoolExecutor(WRITE_PARALLELISM) as pool:
-        for dataset, rows in itertools.groupby(ordered.toLocalIterator(), key=lambda r: r.dataset):
-            files = [(r.path, list(r.header)) for r in rows]
+        for r in plan.select("dataset", "path", "header").toLocalIterator():
             while len(running) >= WRITE_PARALLELISM:
                 settle(block=True)
-            running.add(pool.submit(one, dataset, files))
+            running.add(pool.submit(one, r.dataset, r.path, list(r.header)))
         settle(block=False)
     return failures
 

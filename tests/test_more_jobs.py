@@ -98,6 +98,8 @@ def test_ingest_files(spark, tables, scratch_dir):
     pending = brute._pending(d)
     expected = [(*e, f["dataset"]) for f in pending for e in brute.ingest_events(d, [f])]
     same_rows(intake.ingest_files(spark, d, root=scratch_dir).drop("text"), expected)
+    assert intake.I.read_log(spark, f"{scratch_dir}/log").count() == len(expected)
+    assert intake.ingest_files(spark, d, root=scratch_dir).isEmpty()
 
 
 def _rank_ok(values, q, got):
