@@ -60,7 +60,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, key: str = "
     roots = _roots(links)
     more = stored(_similar(_candidates(_open_sketches(shared, roots)), rows, similarity), "links")
     if not more.isEmpty():
-        roots = _roots(links.unionByName(more))
+        roots = _roots(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     repeated = texts.where("copies > 1").select("digest", F.col("row").alias("first"))
     placed = light.select("row", "key", "digest").join(repeated, "digest", "left")
@@ -209,13 +209,16 @@ def _candidates(shared: DataFrame) -> DataFrame:
     A text is central when its sketches are common: the original of many
     edited copies shares more of them with each copy than the copies do.
     """
-    weight = shared.groupBy("node").agg(F.sum("texts").alias("weight"))
-    weighted = shared.join(weight, "node")
+    # A node has at most SKETCHES rows, so its window is small.
+    weighted = shared.withColumn("weight", F.sum("texts").over(Window.partitionBy("node")))
     best = Window.partitionBy("sketch").orderBy(F.desc("weight"), "node")
-    centres = weighted.withColumn("place", F.row_number().over(best)).where(F.col("place") <= CENTRES)
-    pairs = shared.join(centres.select("sketch", F.col("node").alias("centre")), "sketch").where("node != centre")
-    pairs = pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"), "sketch")
-    return pairs.groupBy("a", "b").agg(F.count_distinct("sketch").alias("common")).where(F.col("common") >= SHARED).select("a", "b")
+    central = weighted.withColumn("place", F.row_number().over(best)).where(F.col("place") <= CENTRES)
+    centres = central.groupBy("sketch").agg(F.collect_list("node").alias("centres"))
+    # Two centres of one sketch meet twice; the larger one makes the pair.
+    others = F.filter("centres", lambda c: (c < F.col("node")) | ((c > F.col("node")) & ~F.array_contains("centres", F.col("node"))))
+    pairs = shared.join(centres, "sketch").select("node", F.explode(others).alias("centre"))
+    pairs = pairs.groupBy(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).agg(F.count(F.lit(1)).alias("common"))
+    return pairs.where(F.col("common") >= SHARED).select("a", "b")
 
 
 def _open_sketches(shared: DataFrame, roots: DataFrame) -> DataFrame:
@@ -255,12 +258,7 @@ def _roots(links: DataFrame) -> DataFrame:
     ones, to the smallest neighbour, until all links are stars.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    before = None
-    while True:
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = now
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
@@ -268,3 +266,11 @@ def _roots(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = stored(small.unionByName(least.select("a", F.col("least").alias("b"))).distinct(), "edges")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every larger end ``a`` has one edge only and is no smaller end ``b`` of another."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))))
+    nodes = ends.groupBy("col.node").agg(F.sum("col.up").alias("ups"), F.min("col.up").alias("least"))
+    return nodes.where("ups > 1 or (ups = 1 and least = 0)").isEmpty()
