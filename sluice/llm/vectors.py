@@ -10,6 +10,7 @@ Equal vectors are searched as one, and a long list is dealt to several tasks.
 
 from __future__ import annotations
 
+import math
 import zlib
 from dataclasses import dataclass
 
@@ -20,14 +21,15 @@ from pyspark.sql import functions as F
 
 from sluice.llm.storage import stored
 
-#: About how many vectors the centres are fitted to, and the most centres.
-SAMPLE, MOST_LISTS = 100_000, 4096
-#: Vectors for each centre.
-LIST_SIZE = 250
+#: About how many vectors the centres are fitted to, at least in all and for each centre.
+SAMPLE, SAMPLE_EACH = 100_000, 25
+#: Vectors for each centre, up to so many centres. Beyond, these grow with the square root of the vectors.
+LIST_SIZE, MANY_LISTS = 250, 4096
 #: A vector stands in up to so many lists, none with a centre farther than this times the nearest one's distance.
 COPIES, COPY_RATIO = 4, 1.1
-#: A query reads up to so many lists, by the same rule.
-PROBES, PROBE_RATIO = 64, 1.4
+#: A query reads up to so many lists, by the same rule: at least the first number, and the second times the
+#: number of lists to the power of two thirds. Vectors without clusters need that many for an even recall.
+PROBES, PROBE_SHARE, PROBE_RATIO = 64, 1.5, 1.4
 #: Neighbours of a centre in the graph.
 _DEGREE = 24
 #: Vectors, and queries, of a list that are compared in one task at once.
@@ -58,10 +60,18 @@ class CentreGraph:
     def search(self, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` centres found nearest to each unit vector, nearest first, and their distances.
 
-        Starts from a few centres spread over all and goes on to the neighbours
-        of the best ones found, until these no longer change.
+        Many are found by comparing all centres. The search for a few starts from
+        some centres spread over all and goes on to the neighbours of the best
+        ones found, until these no longer change.
         """
         count = min(count, len(self.centres))
+        if count > _DEGREE:
+            cosine = vectors @ self.centres.T
+            found = np.argpartition(-cosine, count - 1, axis=1)[:, :count]
+            near = np.take_along_axis(cosine, found, axis=1)
+            order = np.argsort(-near, axis=1, kind="stable")
+            found, near = np.take_along_axis(found, order, axis=1), np.take_along_axis(near, order, axis=1)
+            return found, np.sqrt(np.maximum(0, 2 - 2 * near))
         width = min(len(self.centres), max(2 * count, _DEGREE))
         start = np.broadcast_to(self.entries, (len(vectors), len(self.entries)))
         found, near = self._best(vectors, start, width)
@@ -100,18 +110,20 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, key: str =
     few = rows.select("key", "vector").withColumn("place", F.dense_rank().over(first)).where(F.col("place") <= k + 1)
     distinct = stored(few.groupBy("vector").agg(F.sort_array(F.collect_set("key")).alias("keys")), "distinct-vectors")
     count = distinct.count()
-    sample = distinct.where(F.xxhash64("vector") < int(2**64 * SAMPLE / count) - 2**63) if count > SAMPLE else distinct
-    fitted = np.array([r.vector for r in sample.select("vector").toLocalIterator()], np.float32)
-    graph = CentreGraph.fit(_unit(fitted), min(MOST_LISTS, -(-count // LIST_SIZE))) if count else None
+    wanted = max(SAMPLE, SAMPLE_EACH * _list_count(count))
+    sample = distinct.where(F.xxhash64("vector") < int(2**64 * wanted / count) - 2**63) if count > wanted else distinct
+    fitted = np.array([np.array(r.vector, np.float32) for r in sample.select("vector").toLocalIterator()])
+    graph = CentreGraph.fit(_unit(fitted), _list_count(count)) if count else None
+    probes = _probe_count(len(graph.centres)) if graph else PROBES
     known = vectors.sparkSession.sparkContext.broadcast(graph)
 
     lists = _in_lists(known, COPIES, COPY_RATIO)
     posted = distinct.withColumn("list", F.explode(lists("vector")))
     asked = rows.where("query").select(F.col("key").alias("query_id"), "vector").distinct()
-    asked = asked.withColumn("list", F.explode(_in_lists(known, PROBES, PROBE_RATIO)("vector")))
+    asked = asked.withColumn("list", F.explode(_in_lists(known, probes, PROBE_RATIO)("vector")))
     posted, asked = stored(posted, "posting-lists"), stored(asked, "queries")
 
-    # At most MOST_LISTS rows, so both counts can go to every task.
+    # A row for each list, as the centres have, so both counts can go to every task.
     slices = posted.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / _SLICE).alias("slices"))
     query_slices = asked.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / _QUERY_SLICE).alias("query_slices"))
     both = F.broadcast(stored(slices.join(query_slices, "list"), "slices"))
@@ -127,6 +139,16 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, key: str =
     return best.select("query_id", "rank", F.col("key").alias(key), "score")
 
 
+def _list_count(vectors: int) -> int:
+    """About how many lists so many vectors are kept in."""
+    return math.ceil(min(vectors / LIST_SIZE, math.sqrt(vectors * MANY_LISTS / LIST_SIZE)))
+
+
+def _probe_count(lists: int) -> int:
+    """The most lists that a query reads."""
+    return max(PROBES, math.ceil(PROBE_SHARE * lists ** (2 / 3)))
+
+
 def _each(count: str) -> Column:
     """A row for each number from 0 up to ``count``."""
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))

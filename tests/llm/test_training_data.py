@@ -14,10 +14,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.llm import contamination, language, licenses, packing, quality, token_files, warc
+from sluice.llm import contamination, language, licenses, packing, quality, token_files, vectors, warc
 from sluice.llm.elias_fano import EliasFano
 from sluice.llm.jobs import word_tokenizer
 from sluice.llm.language_model import fit_language_model, score_texts
@@ -228,6 +229,18 @@ def test_nearest_vectors_reach_nine_tenths_of_brute_force(spark):
     assert nearest_vectors(frame.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_more_lists_are_read_where_there_are_more(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LIST_SIZE", 30)
+    drawn = np.random.default_rng(4).normal(size=(30_000, 64)).astype(np.float32)
+    frame = spark.createDataFrame(pa.table({"vec_id": np.arange(30_000), "embedding": list(drawn)}))
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors(frame, F.col("vec_id") % 100 == 0).collect()}
+    unit = drawn / np.linalg.norm(drawn, axis=1, keepdims=True)
+    cosine = unit[::100] @ unit.T
+    cosine[np.arange(300), np.arange(0, 30_000, 100)] = -2
+    nearest = np.argpartition(-cosine, 5, axis=1)[:, :5]
+    assert np.mean([(100 * i, j) in found for i, row in enumerate(nearest.tolist()) for j in row]) >= 0.9
+
+
 def test_language_model_scores(spark):
     rows = [(i, " ".join(f"{a} {a.upper()}s" for a in prose(i, 50).split())) for i in range(60)] + [(90, None), (91, ""), (92, "never seen")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
