@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -59,7 +60,8 @@ class Encoder:
 
     def _chunk(self, chunk: str) -> bytes:
         plain = _PLAIN.match(chunk)
-        if not plain:
+        # A combining mark may make one letter with the one before it, and what Python does not know may be a letter.
+        if not plain or not plain[2].isascii() and any(unicodedata.category(c)[0] in "MC" for c in plain[2]):
             return np.array(self._plain(chunk), dtype="<u4").tobytes()
         word, signs = plain[1].lower(), plain[2]
         if len(self.parts) >= _MEMORY:

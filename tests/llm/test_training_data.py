@@ -61,7 +61,8 @@ def test_elias_fano_gives_values_back(count):
 
 def test_words_are_encoded_as_in_the_whole_text():
     encode = encoder(word_tokenizer())
-    for text in ["It's 12 Ünï—x don't I'LL ß ẞ İ Σς á ́b x\x85y 日本 語 a\x1cb", "", " ", "ABC...!!! ///", "<|endoftext|> a", prose(2, 300)]:
+    decomposed = ["cafe\u0301", "a cafe\u0301, Cafe\u0301! n\u0303 o\u0308\u0304.", "x\u0301\u0323 e.\u0301", "cafe\u1c8a"]
+    for text in ["It's 12 Ünï—x don't I'LL ß ẞ İ Σς á ́b x\x85y 日本 語 a\x1cb", "", " ", "ABC...!!! ///", "<|endoftext|> a", prose(2, 300), *decomposed]:
         assert encode.encode(text).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
 
 
