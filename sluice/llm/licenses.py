@@ -21,11 +21,9 @@ from sluice.llm.text import mix, text_bytes, window_hashes, word_groups
 #: Words of a shingle, and the least share of a template's shingles in a match.
 SHINGLE, CONTAINED = 5, 0.8
 #: Hash functions, each a band of its own. A window is at most four times as
-#: long as a template in it, so their similarity is at least 0.2 for a match of
-#: 0.8, and 40 bands miss it once in 7,500 times (0.8 ** 40).
+#: long as a template in it, so their similarity is at least 0.19 for a match of
+#: 0.8, and 40 bands miss it once in 4,500 times (0.81 ** 40).
 BANDS = 40
-#: Shingles of the shortest windows' halves; longer templates get doubled ones.
-BLOCK = 8
 _FILTER = np.uint64(0xFFFF)
 
 #: Usual notices by licence identifier.
@@ -99,8 +97,9 @@ def find_notices(texts: list[bytes], sizes: dict[int, list[Template]]) -> list[l
         if not len(at):
             continue
         doc = words.doc[at]
-        starts, least = _halves(doc, np.arange(len(doc)), BLOCK, [_permuted(hashes, b) for b in range(BANDS)])
-        size, first_word = BLOCK, np.searchsorted(words.doc, np.arange(words.last - words.first))
+        # Half windows of one shingle at first, then doubled for longer templates.
+        starts, least = np.arange(len(doc)), [_permuted(hashes, b) for b in range(BANDS)]
+        size, first_word = 1, np.searchsorted(words.doc, np.arange(words.last - words.first))
         while size <= max(sizes):
             ends = np.append(starts[1:], len(doc))
             pair = np.append(doc[starts[1:]] == doc[starts[:-1]], False)
@@ -130,7 +129,7 @@ def _templates(notices: dict[str, tuple[str, ...]]) -> dict[int, list[Template]]
                 own = np.unique(hashes[words.doc[at] == i])
                 if not len(own):
                     raise ValueError(f"a notice of {name} has fewer than {SHINGLE} words")
-                size = BLOCK
+                size = 1
                 while size < len(own):
                     size *= 2
                 sizes[size].append(Template(name, own, np.array([_permuted(own, b).min() for b in range(BANDS)])))

@@ -178,6 +178,13 @@ def test_licence_notices_are_found_in_whole_texts():
     assert found[-2:] == [[], []]
 
 
+def test_short_licence_notices_are_never_missed():
+    sizes = licenses._templates(licenses.NOTICES)
+    for name, notice in (("MIT", "Released under the MIT License"), ("MIT", "Licensed under the MIT License"), ("BSD", "Released under the BSD License")):
+        texts = [f"{prose(i, 40)} {notice} {prose(1000 + i, 40)}".encode() for i in range(400)]
+        assert all([m["license"] for m in found] == [name] for found in licenses.find_notices(texts, sizes))
+
+
 def test_archives_give_pages_back(spark):
     inner = warc.gzip_member(b"a record within a page").decode("latin-1")
     texts = [f"<p>{prose(i, 80)}</p>" for i in range(60)] + ["same"] * 5 + ["", None, inner]
