@@ -7,9 +7,9 @@ when they agree in content and order. Texts sharing sketches are compared by
 aligning the sequences of their different shingles within a band around the
 diagonal.
 
-Only links that connect a group are compared, not all pairs in it: every text
-against the most central texts of each sketch it has. What was not linked is
-compared again with the centres of the groups found by then.
+Pairs within a group need not all be compared. So every text is first compared
+with the most central texts of each sketch it has, which links most groups.
+Then all pairs that share sketches but no group yet are compared.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
 
@@ -34,6 +34,8 @@ CENTRES = 3
 #: Sketches that two texts have in common before they are compared. Texts of
 #: similarity 0.8 share about half of them, and fewer than two once in 2,000 pairs.
 SHARED = 2
+#: Texts of a sketch that the others are compared with in one task at once.
+_CHUNK = 1024
 _LAST = np.uint64(2**64 - 1)
 
 
@@ -56,9 +58,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, key: str = "
     texts = stored(texts.select("digest", "one.row", "one.sketches", "copies"), "texts")
 
     shared = _shared_sketches(texts)
-    links = stored(_similar(_candidates(shared), rows, similarity), "links")
-    roots = _roots(links)
-    more = stored(_similar(_candidates(_open_sketches(shared, roots)), rows, similarity), "links")
+    central = stored(_candidates(shared), "pairs")
+    roots = _roots(stored(_similar(central, rows, similarity), "links"))
+    separate = stored(_separate_pairs(shared, texts, roots).join(central, ["a", "b"], "left_anti"), "pairs")
+    more = stored(_similar(separate, rows, similarity), "links")
     if not more.isEmpty():
         roots = _roots(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
@@ -221,18 +224,40 @@ def _candidates(shared: DataFrame) -> DataFrame:
     return pairs.where(F.col("common") >= SHARED).select("a", "b")
 
 
-def _open_sketches(shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """Of each sketch whose texts are still in several groups, a text of each group."""
-    placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    each = placed.groupBy("sketch", "root").agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("node"))
-    apart = each.groupBy("sketch").agg(F.count(F.lit(1)).alias("groups"), F.max("members").alias("most"))
-    again = apart.where("groups > 1 and most > 1").select("sketch")
-    return stored(each.join(again, "sketch").select("sketch", "node", F.col("members").alias("texts")), "open-sketches")
+def _separate_pairs(shared: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """a, b: every two texts of different groups that have enough sketches in common."""
+    placed = shared.select("node", "sketch").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = stored(placed, "placed")
+    each = placed.groupBy("sketch", "root").agg(F.count(F.lit(1)).alias("members"))
+    apart = each.groupBy("sketch").agg(F.sum("members").alias("texts"), F.max(F.struct("members", "root")).alias("main"))
+    apart = apart.where("texts > main.members")
+    chunks = F.ceil((F.col("texts") - F.col("main.members")) / _CHUNK)
+    open_ = placed.join(apart.select("sketch", F.col("main.root").alias("main"), chunks.alias("chunks")), "sketch")
+    enough = open_.groupBy("node").agg(F.count(F.lit(1)).alias("open")).where(F.col("open") >= SHARED).select("node")
+    own = texts.select(F.col("row").alias("node"), F.transform("sketches", _short).alias("own"))
+    open_ = stored(open_.join(enough, "node").join(own, "node"), "open-sketches")
+
+    # All texts of a sketch meet those outside its largest group.
+    chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk")
+    left = open_.select("sketch", chunk, F.col("node").alias("a"), F.col("root").alias("a_root"), F.col("own").alias("a_own"), "main")
+    chunk = F.pmod(F.xxhash64("node"), "chunks").alias("chunk")
+    right = open_.where("root != main").select("sketch", chunk, F.col("node").alias("b"), F.col("root").alias("b_root"), F.col("own").alias("b_own"))
+    same = [F.col("a_own")[i] == F.col("b_own")[i] for i in range(SKETCHES)]
+    common = sum((s.cast("int") for s in same), F.lit(0))
+    # A pair meets in each sketch it shares; the first one makes the pair.
+    first = F.coalesce(*(F.when(s, F.col("a_own")[i]) for i, s in enumerate(same)))
+    once = (first == _short(F.col("sketch"))) & ((F.col("a_root") == F.col("main")) | (F.col("a") < F.col("b")))
+    pairs = left.join(right, ["sketch", "chunk"]).where((F.col("a_root") != F.col("b_root")) & once & (common >= SHARED))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
+def _short(sketch: Column) -> Column:
+    """Half of a sketch's bits, enough to tell those of two texts apart."""
+    return F.shiftright(sketch, 32).cast("int")
 
 
 def _similar(pairs: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     """The pairs of texts that are at least ``similarity`` alike."""
-    pairs = stored(pairs, "pairs")
     needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "needed")
     found = rows.join(broadcast_if_small(needed), "row", "left_semi")
     shingles = stored(found.select("row", _shingles("text").alias("shingles")), "shingles")

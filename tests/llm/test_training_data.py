@@ -143,6 +143,16 @@ def test_near_duplicates_share_a_group(spark):
     assert near_duplicate_groups(empty_documents(spark)).count() == 0
 
 
+def test_near_copies_are_found_among_texts_of_one_template(spark):
+    template, rows = prose(1, 150), []
+    for i in range(100):
+        text = f"{template} {prose(500 + i, 26)}"
+        rows += [(2 * i, text), (2 * i + 1, edited(text, 160))]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), "docs")
+    groups = {r.key: (r.group_id, r.group_rows) for r in near_duplicate_groups(docs).collect()}
+    assert groups == {i: (i - i % 2, 2) for i in range(200)}
+
+
 def test_quality_is_learned_from_labelled_texts(spark):
     good = [(i, prose(i, 60).capitalize() + ".", 1) for i in range(80)]
     bad = [(1000 + i, " ".join(w.upper() + "!!" for w in prose(i, 60).split()), 0) for i in range(80)]
