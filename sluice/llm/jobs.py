@@ -12,13 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import contamination, language, licenses, packing, quality, token_files, warc
+from sluice.llm.conversations import conversation_digests, repair_conversations
 from sluice.llm.language_model import fit_language_model, score_texts
 from sluice.llm.near_duplicates import near_duplicate_groups
+from sluice.llm.repeats import strongest_run, with_runs
+from sluice.llm.sharding import shard_documents
 from sluice.llm.storage import new_folder
 from sluice.llm.vectors import nearest_vectors as search
 
 #: Ids of a training sequence.
 SEQUENCE = 4096
+#: Shards that documents are dealt to.
+SHARDS = 16
 #: Languages that texts are told apart in.
 LANGUAGES = ("de", "en", "es", "fr")
 
@@ -125,3 +130,43 @@ def web_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return search(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0).withColumnRenamed("key", "vec_id")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document and its place there; all shards have nearly the same size."""
+    placed = shard_documents(_table(spark, tables_dir, "documents").select("doc_id", "text"), SHARDS)
+    return placed.select(
+        F.col("key").alias("doc_id"),
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """The repeating stretches of every text: their number, the strongest, and digests of all of them and of the shortened text."""
+    found = with_runs(docs.select("doc_id", "text"), "found")
+    runs, best = F.col("found.runs"), F.col("best")
+    line = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", strongest_run(runs)).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        *(best[c].alias(c) for c in ("start", "length", "period")),
+        F.floor(best["length"] * 1000 / best["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2(F.col("found.collapsed"), 256).alias("collapsed_sha256"),
+    )
+
+
+def conversation_repairs(rows: DataFrame) -> DataFrame:
+    """Faults of every conversation, the cheapest repair, and a digest of its result."""
+    turns, summary = repair_conversations(rows)
+    digests = conversation_digests(turns)
+    return summary.join(digests, "conversation", "left").select(
+        F.col("key").alias("conv_id"),
+        *("gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
