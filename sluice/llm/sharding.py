@@ -60,7 +60,7 @@ def ring_places(spark: SparkSession, shards: int) -> DataFrame:
         F.struct(F.pmod(F.xxhash64(F.lit("node"), "id"), F.lit(PLACES)).alias("place"), F.floor(F.col("id") / NODES).cast("int").alias("shard")).alias("node")
     )
     ring = nodes.agg(F.array_sort(F.collect_list("node")).alias("nodes"))
-    places = spark.range(PLACES).select(F.col("id").cast("int").alias("place")).crossJoin(F.broadcast(ring))
+    places = ring.select("nodes", F.explode(F.sequence(F.lit(0), F.lit(PLACES - 1))).alias("place"))
     after = F.filter("nodes", lambda n: n["place"] >= F.col("place"))
     before = F.filter("nodes", lambda n: n["place"] < F.col("place"))
     return places.select("place", F.array_distinct(F.concat(after, before)["shard"]).alias("clockwise"))
