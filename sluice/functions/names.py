@@ -98,6 +98,11 @@ def clean_column_name(name: Column | str) -> Column:
     return F.translate(_col(name), " ()", "_")
 
 
+def clean_name(name: str) -> str:
+    """:func:`clean_column_name` of a name that is known before the query runs."""
+    return name.translate({ord("("): None, ord(")"): None, ord(" "): "_"})
+
+
 def clean_column_names(names: Column | str) -> Column:
     """:func:`clean_column_name` over an array of names."""
     return F.transform(_col(names), clean_column_name)

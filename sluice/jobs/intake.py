@@ -16,6 +16,7 @@ from sluice.jobs.files import current_facts
 from sluice.operators import archive as A
 from sluice.operators import catalog as CAT
 from sluice.operators import convert as C
+from sluice.operators import datasets as D
 from sluice.operators import events as EV
 from sluice.operators import intake as I
 from sluice.operators import ledger as L
@@ -29,7 +30,7 @@ LIVE_FEED = "/landing/incoming/live feed.csv"
 
 def work_targets(spark: SparkSession, root: str | None = None) -> I.IntakeTargets:
     """Raw, curated, log and ledger folders under ``root`` (or a fresh shared folder)."""
-    base = (root or C.staging_dir(spark, "intake")).rstrip("/")
+    base = (root or D.staging_dir(spark, "intake")).rstrip("/")
     return I.IntakeTargets(f"{base}/raw", f"{base}/curated", f"{base}/log", f"{base}/ledger")
 
 
@@ -43,7 +44,7 @@ def csv_to_parquet(
     """Convert one landing CSV file's current version and read the target back as cells."""
     landing = T.landing_files(spark, tables_dir).where(F.col("path") == source)
     file = V.current_contents(landing, csv_only=False)
-    return C.csv_to_parquet(file, target or C.staging_dir(spark, "csv-to-parquet"))
+    return C.csv_to_parquet(file, target or D.staging_dir(spark, "csv-to-parquet"))
 
 
 def parquet_overwrite(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
@@ -58,7 +59,7 @@ def raw_archive(spark: SparkSession, tables_dir: str, raw_dir: str | None = None
     files = V.current_csv_files(landing, ["sha256"])
     kept = materialize(A.kept_per_dataset(files))
     content = V.attach_content(kept.select(*V.VERSION_KEY), landing).join(kept.select("path", "dataset"), "path")
-    raw_dir = raw_dir or C.staging_dir(spark, "raw")
+    raw_dir = raw_dir or D.staging_dir(spark, "raw")
     A.write_raw(content, raw_dir)
     stored = A.read_raw(spark, raw_dir).join(kept.select("dataset"), "dataset", "left_semi")
     return stored.select(
@@ -113,12 +114,12 @@ def convert_valid_files(
     winners = materialize(_winners(spark, tables_dir))
     written = winners.where(F.col("status") == "written")
     if not written.isEmpty():
-        staged = C.stage_rows(
+        staged = D.stage_rows(
             V.attach_content(written.select(*V.VERSION_KEY), landing).join(written.select("path", "dataset"), "path"),
-            C.staging_dir(spark, "convert"),
+            D.staging_dir(spark, "convert"),
         )
-        root = curated_dir or C.staging_dir(spark, "curated")
-        failures = C.write_datasets(staged, written, root, spark)
+        root = curated_dir or D.staging_dir(spark, "curated")
+        failures = D.write_datasets(staged, written, root)
         if failures:
             winners = winners.withColumn(
                 "status", F.when(F.col("dataset").isin(list(failures)), F.lit("failed")).otherwise(F.col("status"))
@@ -126,7 +127,7 @@ def convert_valid_files(
     events = EV.conversion_events(winners).join(winners.select("dataset", "path"), "dataset").select(
         "path", "seq", "code", "audience", F.col("target_file").alias("file"), "dataset", "text"
     )
-    I.publish(events, log_dir or C.staging_dir(spark, "convert-log"))
+    I.publish(events, log_dir or D.staging_dir(spark, "convert-log"))
     return winners.select("dataset", "path", "n_rows", "columns", "overwrites", "status")
 
 
@@ -139,7 +140,7 @@ def catalog_refresh(spark: SparkSession, tables_dir: str, catalog_dir: str | Non
     """Statuses of the curated catalog after conversion, merged into a catalog table."""
     written = _winners(spark, tables_dir).where(F.col("status") == "written")
     refreshed = materialize(CAT.catalog_refresh(_stems(spark, tables_dir), written))
-    refreshed.write.mode("overwrite").parquet(catalog_dir or C.staging_dir(spark, "catalog"))
+    refreshed.write.mode("overwrite").parquet(catalog_dir or D.staging_dir(spark, "catalog"))
     return refreshed
 
 
@@ -148,11 +149,11 @@ def bulk_convert_by_header(spark: SparkSession, tables_dir: str, out_dir: str |
     landing = T.landing_files(spark, tables_dir)
     winners = materialize(_winners(spark, tables_dir).where(F.col("status") == "written"))
     if not winners.isEmpty():
-        staged = C.stage_rows(
+        staged = D.stage_rows(
             V.attach_content(winners.select(*V.VERSION_KEY), landing).join(winners.select("path", "dataset"), "path"),
-            C.staging_dir(spark, "bulk-stage"),
+            D.staging_dir(spark, "bulk-stage"),
         )
-        C.bulk_convert(staged, winners, out_dir or C.staging_dir(spark, "bulk"))
+        D.write_header_tables(staged, winners, out_dir or D.staging_dir(spark, "bulk"))
     return winners.select("dataset", F.col("columns").alias("group_header"), "n_rows")
 
 
@@ -193,7 +194,7 @@ def intake_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_events(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the intake and read back the messages it published."""
-    base = (root or C.staging_dir(spark, "publish")).rstrip("/")
+    base = (root or D.staging_dir(spark, "publish")).rstrip("/")
     run_intake(spark, tables_dir, root=base)
     return I.read_log(spark, work_targets(spark, base).log_dir).select("key", "value", "topic")
 
@@ -209,7 +210,7 @@ def rerun_intake(spark: SparkSession, tables_dir: str, stop_after: str = "raw",
     ``ledger``. A third run must find nothing pending; it raises if it emits
     events.
     """
-    base = (root or C.staging_dir(spark, "rerun")).rstrip("/")
+    base = (root or D.staging_dir(spark, "rerun")).rstrip("/")
     first: list[DataFrame] = []
 
     def stop(step: str) -> None:
@@ -264,7 +265,7 @@ def drain_backlog(spark: SparkSession, tables_dir: str, k: int = 1, root: str |
 
 def ledger_merge(spark: SparkSession, tables_dir: str, run_id: int = 9_999_999_999, ledger_dir: str | None = None) -> DataFrame:
     """Upsert one intake run's outcomes into the ledger table and read it back."""
-    root = C.staging_dir(spark, "merge")
+    root = D.staging_dir(spark, "merge")
     events = materialize(run_intake(spark, tables_dir, root=root, run_id=run_id))
     files = current_facts(spark, tables_dir)
     outcomes = I.outcomes_of(events).join(files.select("path", "modified_at", "size"), "path")
@@ -283,7 +284,7 @@ def quarantine_rejected(spark: SparkSession, tables_dir: str, quarantine_dir: st
     rejected = materialize(Q.quarantine_rejected(facts).join(facts.select(*V.VERSION_KEY), ["path", "size"]))
     content = V.attach_content(rejected.select(*V.VERSION_KEY), landing)
     table = content.join(rejected.drop("modified_at", "size", "sha256"), "path")
-    table.write.mode("overwrite").parquet(quarantine_dir or C.staging_dir(spark, "quarantine"))
+    table.write.mode("overwrite").parquet(quarantine_dir or D.staging_dir(spark, "quarantine"))
     return rejected.select("path", "dataset", "verdict", "missing", "size")
 
 
@@ -291,7 +292,7 @@ def report_per_dataset(spark: SparkSession, tables_dir: str, root: str | None =
     """Profile each dataset conversion writes and post the report to the user topic."""
     from sluice.operators import report as R
 
-    base = (root or C.staging_dir(spark, "reports")).rstrip("/")
+    base = (root or D.staging_dir(spark, "reports")).rstrip("/")
     landing = T.landing_files(spark, tables_dir)
     winners = materialize(_winners(spark, tables_dir).where(F.col("status") == "written"))
     content = V.attach_content(winners.select(*V.VERSION_KEY), landing).join(winners.select("path", "dataset"), "path")

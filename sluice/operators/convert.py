@@ -4,18 +4,11 @@ Values stay text and keep their column order; only names change (see
 :func:`sluice.functions.names.clean_column_name`). A file whose clean names
 collide is refused before anything is written.
 
-Each dataset lands in its own ``<curated>/<dataset>.parquet`` folder. The
-rows of all files to write are first extracted in one distributed pass into
-a staging table partitioned by dataset; each folder is then written from its
-own partition, several at a time. For very many small files,
-:func:`bulk_convert` writes one table per distinct header instead.
+:mod:`sluice.operators.datasets` writes many files at once.
 """
 
 from __future__ import annotations
 
-import concurrent.futures as cf
-import hashlib
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +17,9 @@ from pyspark.sql import functions as F
 from sluice.functions import names as N
 from sluice.functions import text as X
 from sluice.operators.content import colliding_names
-from sluice.plans.materialize import checkpoint_dir, materialize
+from sluice.operators.datasets import case_sensitive, staging_dir
 from sluice.plans.ranking import with_row_numbers
 
-#: Folder writes submitted at the same time.
-WRITE_PARALLELISM = 16
-
 
 class ColumnCollision(ValueError):
     """Clean column names of a file collide; the file cannot be written."""
@@ -51,18 +41,14 @@ def parsed_rows(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def as_columns(rows: DataFrame, header: Sequence[str]) -> DataFrame:
     """Rows of one header as named string columns, short rows padded with nulls."""
-    cleans = [_clean(n) for n in header]
+    cleans = [N.clean_name(n) for n in header]
     return rows.select(*[F.get(F.col("values"), i).alias(c) for i, c in enumerate(cleans)])
 
 
-def _clean(name: str) -> str:
-    return name.replace("(", "").replace(")", "").replace(" ", "_")
-
-
 def collisions(header: Sequence[str]) -> dict[str, list[str]]:
     by: dict[str, list[str]] = {}
     for n in header:
-        by.setdefault(_clean(n), []).append(n)
+        by.setdefault(N.clean_name(n), []).append(n)
     return {c: ns for c, ns in by.items() if len(ns) > 1}
 
 
@@ -100,92 +86,6 @@ def csv_to_parquet(file: DataFrame, target: str) -> DataFrame:
     return cells_of(exact.read.parquet(target))
 
 
-def case_sensitive(spark: SparkSession) -> SparkSession:
-    """A session beside ``spark`` in which column names may differ in case alone."""
-    exact = spark.newSession()
-    for name in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
-        exact.conf.set(name, spark.conf.get(name))
-    exact.conf.set("spark.sql.caseSensitive", "true")
-    return exact
-
-
-def staging_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the shared checkpoint folder for this run's staging tables."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/sluice-{label}-{uuid.uuid4().hex}"
-
-
-STAGED_SCHEMA = "path string, row_no bigint, values array<string>, dataset string"
-
-
-def staging_key(dataset: str) -> str:
-    """Staging partition of a dataset: the hex SHA-256 of its name, safe for any name."""
-    return hashlib.sha256(dataset.encode("utf-8")).hexdigest()
-
-
-def stage_rows(files: DataFrame, staging: str) -> str:
-    """Extract the data rows of ``files`` (dataset, path, content) into a staging table.
-
-    Rows are parsed in the task that holds each file and written without a
-    shuffle, partitioned by :func:`staging_key`; returns the staging folder.
-    """
-    keyed = files.withColumn("part", F.sha2(F.col("dataset"), 256))
-    parsed_rows(keyed, keep=("dataset", "part")).write.mode("overwrite").partitionBy("part").parquet(staging)
-    return staging
-
-
-def read_staged(spark: SparkSession, staging: str) -> DataFrame:
-    return spark.read.schema(STAGED_SCHEMA + ", part string").parquet(staging)
-
-
-def write_datasets(
-    staging: str,
-    plan: DataFrame,
-    curated_dir: str,
-    spark: SparkSession,
-) -> dict[str, str]:
-    """Write the file of each dataset in ``plan`` (dataset, path, header) to ``<curated>/<dataset>.parquet``.
-
-    ``plan`` names one file per dataset. It is streamed to the driver one
-    partition at a time, and at most :data:`WRITE_PARALLELISM` folders are
-    written at once. Each write reads only its dataset's staging partition.
-    Returns the error text of each dataset that failed.
-    """
-
-    exact = case_sensitive(spark)
-
-    def one(dataset: str, path: str, header: list[str]) -> tuple[str, str | None]:
-        try:
-            part = exact.read.schema(STAGED_SCHEMA).parquet(f"{staging.rstrip('/')}/part={staging_key(dataset)}")
-            # A file's rows were staged by the one task that held the file,
-            # so ordering within partitions keeps them in line order.
-            rows = part.where(F.col("path") == path).sortWithinPartitions("row_no")
-            write_parquet(as_columns(rows, header), f"{curated_dir.rstrip('/')}/{dataset}.parquet")
-            return dataset, None
-        except Exception as exc:  # a failed folder stops only its own dataset
-            return dataset, f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
-
-    failures: dict[str, str] = {}
-    running: set[cf.Future] = set()
-
-    def settle(block: bool) -> None:
-        if not running:
-            return
-        finished, _ = cf.wait(running, return_when=cf.FIRST_COMPLETED if block else cf.ALL_COMPLETED)
-        for fut in finished:
-            running.discard(fut)
-            dataset, error = fut.result()
-            if error:
-                failures[dataset] = error
-
-    with cf.ThreadPoolExecutor(WRITE_PARALLELISM) as pool:
-        for r in plan.select("dataset", "path", "header").toLocalIterator():
-            while len(running) >= WRITE_PARALLELISM:
-                settle(block=True)
-            running.add(pool.submit(one, r.dataset, r.path, list(r.header)))
-        settle(block=False)
-    return failures
-
-
 def valid_winners(files: DataFrame, stems: DataFrame) -> DataFrame:
     """Per dataset with a valid file: its latest valid file, clean columns, overwrite flag, status.
 
@@ -219,66 +119,6 @@ def valid_winners(files: DataFrame, stems: DataFrame) -> DataFrame:
     )
 
 
-MEMBERSHIP = "_membership"
-
-
-def bulk_convert(staging: str, plan: DataFrame, out_dir: str) -> DataFrame:
-    """Write one table per distinct header, partitioned by dataset.
-
-    ``plan`` holds dataset and header. Only the datasets written are replaced
-    (dynamic partition overwrite). A membership table names the one group
-    each dataset belongs to now, so a dataset whose header changed leaves its
-    old group: :func:`read_group` serves only current members. Returns the
-    plan with each dataset's group.
-    """
-    spark = plan.sparkSession
-    staged = read_staged(spark, staging)
-    planned = materialize(plan.select("dataset", "header").withColumn("group", group_name_col("header")))
-    # One write per distinct header; the headers, not the datasets, reach the driver.
-    for g in planned.select("group", "header").distinct().toLocalIterator():
-        members = planned.where(F.col("group") == g.group).select("dataset")
-        rows = staged.join(members, "dataset", "left_semi")
-        out = rows.select(*[F.get(F.col("values"), i).alias(_clean(n)) for i, n in enumerate(g.header)], "dataset")
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("compression", "snappy")
-            .partitionBy("dataset")
-            .parquet(f"{out_dir.rstrip('/')}/{g.group}")
-        )
-    membership = f"{out_dir.rstrip('/')}/{MEMBERSHIP}"
-    now = planned.select("dataset", "group", "header")
-    merged = now
-    if _exists(spark, membership):
-        merged = spark.read.parquet(membership).join(now.select("dataset"), "dataset", "left_anti").unionByName(now)
-    materialize(merged).write.mode("overwrite").parquet(membership)
-    return planned
-
-
-def group_name_col(header: str) -> F.Column:
-    """Stable folder name of a header group, from a hash of its names in order."""
-    return F.concat(F.lit("group_"), F.sha2(F.to_json(F.col(header)), 256))
-
-
-def read_group(spark: SparkSession, out_dir: str, header: Sequence[str]) -> DataFrame:
-    """Rows of the group of one header, current members only."""
-    root = out_dir.rstrip("/")
-    wanted = F.array(*[F.lit(n) for n in header]).cast("array<string>")
-    members = spark.read.parquet(f"{root}/{MEMBERSHIP}").where(F.col("header") == wanted)
-    group = members.select("group").first()
-    schema = ", ".join(f"`{_clean(n)}` string" for n in header) + ", dataset string"
-    if group is None:
-        return spark.createDataFrame([], schema)
-    table = spark.read.schema(schema).parquet(f"{root}/{group.group}")
-    return table.join(members.select("dataset"), "dataset", "left_semi")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def convert_csv_path(spark: SparkSession, csv_path: str, parquet_path: str, sep: str = ";") -> None:
     """Convert one CSV file on disk to Snappy Parquet with clean column names.
 
@@ -293,4 +133,4 @@ def convert_csv_path(spark: SparkSession, csv_path: str, parquet_path: str, sep:
     clash = collisions(df.columns)
     if clash:
         raise ColumnCollision(f"clean column names collide: {clash}")
-    write_parquet(df.toDF(*[_clean(c) for c in df.columns]), parquet_path)
+    write_parquet(df.toDF(*[N.clean_name(c) for c in df.columns]), parquet_path)

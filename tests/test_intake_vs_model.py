@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.jobs import files, intake, landing, requests
 from sluice.operators import convert as C
+from sluice.operators import datasets as D
 from sluice.operators import intake as I
 from tests import brute
 from tests.conftest import data_dir, same_rows
@@ -121,7 +122,7 @@ def test_bulk_convert_by_header(spark, tables, scratch_dir):
     same_rows(got, [(r[0], r[3], r[2]) for r in written])
     headers = {f["dataset"]: f["header"] for f in brute._current_files(d) if f["path"] in {w[1] for w in written}}
     for r in got.collect():
-        rows = C.read_group(spark, scratch_dir, headers[r.dataset]).where(F.col("dataset") == r.dataset)
+        rows = D.read_header_table(spark, scratch_dir, headers[r.dataset], r.dataset)
         assert rows.count() == r.n_rows
 
 
