@@ -8,15 +8,22 @@ folder this job appends to, so a rerun takes only new or changed files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.operators import catalog as CAT
+from sluice.operators import datasets as D
 from sluice.operators import intake as I
 from sluice.operators import ledger as L
+from sluice.operators.requests import serve_requests
 from sluice.plans import versions as V
+from sluice.plans.materialize import broadcast_if_small, materialize
 from sluice.sources.folders import list_folder
 from sluice.sources.landing import read_landing_folder, watch_landing_folder
+from sluice.sources.lines import facts_from_lines, file_lines
 from sluice.streaming import intake as SI
 
 
@@ -55,6 +62,27 @@ def run_folder_intake(
     return events.select(*I.EVENT_COLUMNS)
 
 
+def run_folder_requests(
+    spark: SparkSession, requests: DataFrame, landing_dir: str, curated_dir: str, sink: str | Callable[[DataFrame], None]
+) -> DataFrame:
+    """Validate and convert the requested files of ``landing_dir``, which may have any size.
+
+    ``requests`` holds request_id, path and requested_at; paths are full ones, as file
+    sources report them. See :func:`sluice.operators.requests.serve_requests`.
+    """
+    manifest = V.with_names(read_landing_folder(spark, landing_dir, with_content=False), qualified(spark, landing_dir) + "/")
+    files = materialize(manifest.where("is_csv").join(requests.select("path").distinct(), "path", "left_semi"))
+    lines = file_lines(spark, landing_dir, D.staging_dir(spark, "lines"), files)
+
+    def stage(chosen: DataFrame) -> str:
+        tables = materialize(chosen.select("path", "dataset", D.header_table("header").alias("table")))
+        rows = lines.where("line_no > 0").withColumnRenamed("line_no", "row_no").join(broadcast_if_small(tables), "path")
+        return D.stage_lines(rows, D.staging_dir(spark, "requests"))
+
+    stems = CAT.dataset_catalog(list_folder(spark, curated_dir))
+    return serve_requests(requests, materialize(facts_from_lines(files, lines)), stems, stage, curated_dir, sink)
+
+
 def run_folder_stream(
     spark: SparkSession,
     landing_dir: str,

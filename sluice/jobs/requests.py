@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.jobs.landing import CURRENT_CSV_FILES_CTE
+from sluice.operators import catalog as CAT
+from sluice.operators import datasets as D
 from sluice.operators import events as EV
 from sluice.operators import manifest as M
 from sluice.operators import validate as Q
+from sluice.operators.requests import serve_requests
 from sluice.plans import versions as V
 from sluice.plans.materialize import broadcast_if_small, materialize
 from sluice.sources import tables as T
@@ -55,6 +60,33 @@ def request_verdict_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.request_verdict_summary(_validated(spark, tables_dir))
 
 
+def run_requests(
+    spark: SparkSession,
+    tables_dir: str,
+    curated_dir: str | None = None,
+    sink: str | Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Serve all requests: validate each file, convert the good ones, announce every result."""
+    requested, landing = T.file_requests(spark, tables_dir), T.landing_files(spark, tables_dir)
+    wanted = materialize(requested.where(F.col("path").isNotNull()).select("path").distinct())
+    landing = landing.join(broadcast_if_small(wanted), "path", "left_semi")
+    files = materialize(V.current_csv_files(landing, ["n_rows", "header"]))
+
+    def stage(chosen: DataFrame) -> str:
+        content = V.attach_content(chosen.select(*V.VERSION_KEY, "dataset"), landing)
+        return D.stage_rows(content, D.staging_dir(spark, "requests"))
+
+    stems = CAT.dataset_catalog(T.target_catalog(spark, tables_dir))
+    return serve_requests(
+        requested,
+        files,
+        stems,
+        stage,
+        curated_dir or D.staging_dir(spark, "curated"),
+        sink or D.staging_dir(spark, "requests-log"),
+    )
+
+
 # SQL over the same tables (DuckDB dialect), stating what the jobs above return.
 
 REQUESTS_WITH_PATH_SQL = "SELECT request_id, path IS NOT NULL AS has_path FROM file_requests"

@@ -8,7 +8,7 @@ event's fields in the order given in :data:`TEMPLATES`.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,6 +126,6 @@ def to_messages(events: DataFrame, user_topic: str = USER_TOPIC, admin_topic: st
     )
 
 
-def publish_to_kafka(events: DataFrame, kafka_options: Mapping[str, str], user_topic: str = USER_TOPIC, admin_topic: str = ADMIN_TOPIC) -> None:
-    """Send events to Kafka, each to its audience's topic (needs the Kafka connector)."""
-    to_messages(events, user_topic, admin_topic).write.format("kafka").options(**kafka_options).save()
+def kafka_sink(options: Mapping[str, str]) -> Callable[[DataFrame], None]:
+    """Sends messages to Kafka (needs the Kafka connector); ``options`` are those of Spark's Kafka sink."""
+    return lambda messages: messages.write.format("kafka").options(**options).save()
