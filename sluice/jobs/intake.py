@@ -136,12 +136,25 @@ def conversion_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return EV.conversion_events(_winners(spark, tables_dir))
 
 
-def catalog_refresh(spark: SparkSession, tables_dir: str, catalog_dir: str | None = None) -> DataFrame:
-    """Statuses of the curated catalog after conversion, merged into a catalog table."""
-    written = _winners(spark, tables_dir).where(F.col("status") == "written")
-    refreshed = materialize(CAT.catalog_refresh(_stems(spark, tables_dir), written))
-    refreshed.write.mode("overwrite").parquet(catalog_dir or D.staging_dir(spark, "catalog"))
-    return refreshed
+def catalog_refresh(
+    spark: SparkSession, tables_dir: str, catalog_dir: str | None = None, curated_dir: str | None = None
+) -> DataFrame:
+    """Convert the valid files, enter their datasets in the catalog table, and tell which are new there.
+
+    ``catalog_dir`` gets the catalog as it is afterwards, in the columns of the given one.
+    """
+    catalog, stems = T.target_catalog(spark, tables_dir), materialize(_stems(spark, tables_dir))
+    converted = convert_valid_files(spark, tables_dir, curated_dir)
+    written = materialize(converted.where(F.col("status") == "written").select("dataset"))
+    folders = written.select(
+        F.concat("dataset", F.lit(".parquet")).alias("name"),
+        F.lit("DIRECTORY").alias("type"),
+        F.lit(0).cast("bigint").alias("size"),
+        F.current_timestamp().alias("modified_at"),
+    )
+    merged = catalog.join(folders.select("name"), "name", "left_anti").unionByName(folders)
+    materialize(merged).write.mode("overwrite").parquet(catalog_dir or D.staging_dir(spark, "catalog"))
+    return CAT.catalog_refresh(stems, written)
 
 
 def bulk_convert_by_header(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -164,10 +177,17 @@ def run_intake(
     run_id: int | None = None,
     after_write: Callable[[str], None] | None = None,
     on_planned: Callable[[DataFrame], None] | None = None,
+    known: DataFrame | None = None,
 ) -> DataFrame:
-    """One intake run over all pending files; returns its events."""
+    """One intake run over all pending files; returns its events.
+
+    ``known`` holds further ledger records of versions that are done.
+    """
     targets = work_targets(spark, root)
-    ledger = I.read_ledger(spark, targets.ledger_dir, T.intake_ledger(spark, tables_dir))
+    given = T.intake_ledger(spark, tables_dir)
+    if known is not None:
+        given = given.unionByName(known, allowMissingColumns=True)
+    ledger = I.read_ledger(spark, targets.ledger_dir, given)
     stems = _stems(spark, tables_dir).unionByName(
         ledger.where(F.col("outcome").isin("converted", "overwritten") & F.col("dataset").isNotNull()).select("dataset")
     )
@@ -264,15 +284,23 @@ def drain_backlog(spark: SparkSession, tables_dir: str, k: int = 1, root: str |
 
 
 def ledger_merge(spark: SparkSession, tables_dir: str, run_id: int = 9_999_999_999, ledger_dir: str | None = None) -> DataFrame:
-    """Upsert one intake run's outcomes into the ledger table and read it back."""
+    """Run the intake, upsert its outcomes into the ledger table ``ledger_dir``, and read that back.
+
+    A new table starts with the latest records of the given ledger. Versions that an
+    earlier run put into the table are not handled again.
+    """
     root = D.staging_dir(spark, "merge")
-    events = materialize(run_intake(spark, tables_dir, root=root, run_id=run_id))
-    files = current_facts(spark, tables_dir)
-    outcomes = I.outcomes_of(events).join(files.select("path", "modified_at", "size"), "path")
-    merged = materialize(L.ledger_merge(T.intake_ledger(spark, tables_dir), outcomes, run_id))
     target = ledger_dir or f"{root}/merged-ledger"
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    given = T.intake_ledger(spark, tables_dir)
+    known = None
+    if A.folder_exists(spark, target):
+        known = materialize(L.read_merged(spark, target))
+    events = materialize(run_intake(spark, tables_dir, root=root, run_id=run_id, known=known))
+    outcomes = I.outcomes_of(events).join(V.current_files(T.landing_files(spark, tables_dir)).select(*L.VERSION), "path")
+    if known is None:
+        L.upsert(target, L.ledger_latest(given))
+    L.upsert(target, outcomes.withColumn("run_id", F.lit(run_id).cast("bigint")))
+    return L.read_merged(spark, target)
 
 
 def quarantine_rejected(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:

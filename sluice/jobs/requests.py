@@ -13,6 +13,7 @@ from sluice.operators import datasets as D
 from sluice.operators import events as EV
 from sluice.operators import manifest as M
 from sluice.operators import validate as Q
+from sluice.operators.intake import publish
 from sluice.operators.requests import serve_requests
 from sluice.plans import versions as V
 from sluice.plans.materialize import broadcast_if_small, materialize
@@ -45,9 +46,22 @@ def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.validate_files(requests_df, verdicts)
 
 
-def validate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdict of each validation request: its first failed check, or ok."""
-    return _validated(spark, tables_dir)
+def validate_files(
+    spark: SparkSession,
+    tables_dir: str,
+    passed_dir: str | None = None,
+    sink: str | Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Verdict of each validation request: its first failed check, or ok.
+
+    Announces every verdict and writes the requests that passed to ``passed_dir``, for
+    conversion to take up. :func:`run_requests` does both steps at once.
+    """
+    validated = materialize(_validated(spark, tables_dir))
+    events = EV.validation_events(validated).join(validated.select("request_id", "path"), "request_id")
+    publish(events, sink or D.staging_dir(spark, "validation-log"))
+    Q.passed_requests(validated).write.mode("overwrite").parquet(passed_dir or D.staging_dir(spark, "passed"))
+    return validated
 
 
 def validation_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.operators.archive import folder_exists
+from sluice.plans.materialize import materialize
+
 VERSION = ["path", "modified_at", "size"]
 #: Outcomes a run records per handled file version.
 OUTCOMES = ("converted", "overwritten", "empty", "invalid", "failed")
@@ -100,12 +103,29 @@ def intake_outcome_daily(ledger: DataFrame) -> DataFrame:
     )
 
 
-def ledger_merge(ledger: DataFrame, run_outcomes: DataFrame, run_id: int) -> DataFrame:
-    """Upsert one run's outcomes: its versions take the new outcome and run id.
+#: Parts of a ledger table; an upsert rewrites only those that hold its versions.
+BUCKETS = 64
+MERGED_SCHEMA = "path string, modified_at timestamp, size bigint, outcome string, run_id bigint"
+
+
+def read_merged(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """A ledger table with one row for each version, as :func:`upsert` writes it."""
+    return spark.read.schema(MERGED_SCHEMA).parquet(ledger_dir).drop("bucket")
+
+
+def upsert(ledger_dir: str, rows: DataFrame) -> None:
+    """Put ``rows`` (a version, outcome, run_id) into a ledger table; they replace rows of the same version.
 
-    ``run_outcomes`` holds path, modified_at, size, outcome. Merging the same
-    run twice gives the same table.
+    Null key parts are equal to each other. The same upsert again changes nothing.
     """
-    earlier = ledger_latest(ledger).select(*VERSION, "outcome", "run_id")
-    new = run_outcomes.select(*VERSION, "outcome").withColumn("run_id", F.lit(run_id).cast("bigint"))
-    return earlier.join(new.select(*VERSION), VERSION, "left_anti").unionByName(new)
+    spark, bucket = rows.sparkSession, F.pmod(F.xxhash64(*VERSION), F.lit(BUCKETS)).cast("int")
+    new = materialize(rows.select(*VERSION, "outcome", "run_id").withColumn("bucket", bucket))
+    if folder_exists(spark, ledger_dir):
+        touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+        held = spark.read.schema(MERGED_SCHEMA + ", bucket int").parquet(ledger_dir).where(F.col("bucket").isin(touched))
+        same = [F.col(f"held.{c}").eqNullSafe(F.col(f"new.{c}")) for c in VERSION]
+        kept = held.alias("held").join(new.alias("new"), same, "left_anti")
+        new = materialize(kept.unionByName(new))
+    # One task writes a bucket, so that buckets stay single files.
+    out = new.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+    out.option("partitionOverwriteMode", "dynamic").parquet(ledger_dir)

@@ -144,7 +144,28 @@ def attach_content(keys: DataFrame, landing: DataFrame, keys_materialized: bool
     joined = captures.join(broadcast_if_small(keys), ["path", "modified_at", "size"])
     # Only the bytes of matching captures are hashed.
     same = joined.where(F.sha2(F.col("content"), 256) == F.col("sha256"))
-    return same.dropDuplicates(list(VERSION_KEY))
+    counts = landing.join(broadcast_if_small(keys.select("path").distinct()), "path", "left_semi").groupBy("path", "modified_at", "size")
+    repeated = materialize(counts.agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    if repeated.isEmpty():
+        return same
+    # Only versions that were captured several times are shuffled to drop their copies.
+    repeated, key = broadcast_if_small(repeated), ["path", "modified_at", "size"]
+    copies = same.join(repeated, key, "left_semi").dropDuplicates(list(VERSION_KEY))
+    return same.join(repeated, key, "left_anti").unionByName(copies)
+
+
+def greatest_contents(landing: DataFrame) -> DataFrame:
+    """One row for each (path, modified_at, size): its greatest content.
+
+    Only bytes of versions that were captured several times are shuffled.
+    """
+    key = ["path", "modified_at", "size"]
+    repeated = materialize(landing.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    if repeated.isEmpty():
+        return landing.select(*key, "content")
+    repeated = broadcast_if_small(repeated)
+    single = landing.select(*key, "content").join(repeated, key, "left_anti")
+    return single.unionByName(landing.join(repeated, key, "left_semi").groupBy(*key).agg(F.max("content").alias("content")))
 
 
 def current_files(landing: DataFrame, root: str = N.LANDING_ROOT, csv_only: bool = True) -> DataFrame:
