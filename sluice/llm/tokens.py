@@ -13,10 +13,29 @@ import numpy as np
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([^\w\s']*)\Z")
 #: Python counts these as blanks, tokenizers do not.
 _ODD_BLANKS = re.compile("[\x1c-\x1f\x85]")
-#: Entries of each memory of encoded words.
+#: Entries of each generation of encoded words.
 _MEMORY = 150_000
 
 
+class _Memory(dict):
+    """Encoded words. When it is full, those used since it was last full stay."""
+
+    def __init__(self):
+        super().__init__()
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes | None:
+        ids = self.older.get(word)
+        return ids if ids is None else self.keep(word, ids)
+
+    def keep(self, word: str, ids: bytes) -> bytes:
+        if len(self) >= _MEMORY:
+            self.older = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts with a ``tokenizers`` file, without special tokens around them.
 
@@ -34,8 +53,8 @@ class Encoder:
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         latin = [chr(c) for c in range(0x61, 0x100) if chr(c).isalpha()]
         self.letters = str.maketrans({c: level.pre_tokenize_str(c)[0][0] for c in latin})
-        self.chunks: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.chunks = _Memory()
+        self.parts = _Memory()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text as unsigned 32-bit integers."""
@@ -46,15 +65,10 @@ class Encoder:
         if None in out:
             for i, ids in enumerate(out):
                 if ids is None:
-                    out[i] = self.chunks.get(words[i]) or self._remember(words[i])
+                    known = self.chunks[words[i]]
+                    out[i] = self.chunks.keep(words[i], self._chunk(words[i])) if known is None else known
         return np.frombuffer(b"".join(out), "<u4")
 
-    def _remember(self, chunk: str) -> bytes:
-        if len(self.chunks) >= _MEMORY:
-            self.chunks.clear()
-        ids = self.chunks[chunk] = self._chunk(chunk)
-        return ids
-
     def _plain(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -64,15 +78,15 @@ class Encoder:
         if not plain or not plain[2].isascii() and any(unicodedata.category(c)[0] in "MC" for c in plain[2]):
             return np.array(self._plain(chunk), dtype="<u4").tobytes()
         word, signs = plain[1].lower(), plain[2]
-        if len(self.parts) >= _MEMORY:
-            self.parts = {"": b""}
-        ids = self.parts.get(word)
+        ids = self.parts[word]
         if ids is None:
             tokens = self.tokenizer.model.tokenize(word.translate(self.letters))
-            ids = self.parts[word] = np.array([t.id for t in tokens], dtype="<u4").tobytes()
-        tail = self.parts.get(signs)
+            ids = self.parts.keep(word, np.array([t.id for t in tokens], dtype="<u4").tobytes())
+        if not signs:
+            return ids
+        tail = self.parts[signs]
         if tail is None:
-            tail = self.parts[signs] = np.array(self._plain(signs), dtype="<u4").tobytes()
+            tail = self.parts.keep(signs, np.array(self._plain(signs), dtype="<u4").tobytes())
         return ids + tail
 
 
