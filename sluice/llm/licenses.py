@@ -9,7 +9,7 @@ chance. What is found is then verified by counting the template's shingles.
 from __future__ import annotations
 
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -64,11 +64,15 @@ NOTICES = {
 
 @dataclass
 class Template:
-    """A notice: its licence, its shingles and its smallest hash in each band."""
+    """A notice: its licence, its shingles and its smallest hash in each band.
+
+    ``telling`` has the shingles that tell it from each similar notice of another licence.
+    """
 
     name: str
     shingles: np.ndarray
     least: np.ndarray
+    telling: list[np.ndarray] = field(default_factory=list)
 
 
 def license_matches(text: Column, notices: dict[str, tuple[str, ...]] = NOTICES) -> Column:
@@ -106,6 +110,8 @@ def find_notices(texts: list[bytes], sizes: dict[int, list[Template]]) -> list[l
             for template, half in _retrieved(least, pair, sizes.get(size, [])):
                 low, high = starts[half], ends[half + 1] if pair[half] else ends[half]
                 share = float(np.isin(template.shingles, hashes[low:high]).mean())
+                if not all(np.isin(t, hashes[low:high]).any() for t in template.telling):
+                    continue  # this is the notice of another licence, or of another version
                 found = best[words.first + doc[low]]
                 if share >= CONTAINED and share > found.get(template.name, {"contained": 0.0})["contained"]:
                     word = int(first_word[doc[low]])
@@ -133,6 +139,12 @@ def _templates(notices: dict[str, tuple[str, ...]]) -> dict[int, list[Template]]
                 while size < len(own):
                     size *= 2
                 sizes[size].append(Template(name, own, np.array([_permuted(own, b).min() for b in range(BANDS)])))
+    every = [t for some in sizes.values() for t in some]
+    for one in every:
+        for other in every:
+            shared = np.isin(one.shingles, other.shingles)
+            if one.name != other.name and shared.mean() >= CONTAINED:
+                one.telling.append(one.shingles[~shared])
     return dict(sizes)
 
 

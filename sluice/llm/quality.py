@@ -1,9 +1,9 @@
 """Text quality by the votes of similar labelled texts.
 
-A text is counted in characters: how often each run of three character kinds
-(small letter, capital, digit, blank, line end, sign and so on) occurs, and how
-often a word repeats the one before. These counts are weighted, projected to
-the few directions in which a sample of labelled texts differs most, and
+A text is counted in words, hashed to a few hundred columns, and in characters: how
+often each run of three character kinds (small letter, capital, digit, blank, line
+end, sign and so on) occurs, and how often a word repeats the one before. These
+counts are weighted, projected to the few directions in which a sample of labelled texts differs most, and
 compared with every vector of that sample by cosine. The most similar labelled
 texts vote, each with its similarity.
 """
@@ -18,14 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
+from sluice.llm.storage import stored
 from sluice.llm.text import NON_BLANKS, text_bytes, word_groups
 
 #: Labelled texts of each class that are sent to every task.
 PER_CLASS = 2_000
 #: Dimensions of the projected vectors, voting neighbours, and vectors compared at once.
 DIMENSIONS, NEIGHBOURS, BLOCK = 32, 15, 512
-_KINDS = 12
-_FEATURES = _KINDS**3 + 1
+_KINDS, _WORDS = 12, 512
+_FEATURES = _KINDS**3 + 1 + _WORDS
 
 
 def _kind(byte: int) -> int:
@@ -75,19 +76,18 @@ class Neighbours:
 def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality") -> Neighbours | None:
     """Learn from texts labelled 0 or 1; None when there is none.
 
-    At most :data:`PER_CLASS` texts of each label are used, those with the
-    smallest hashes of their text. Rows without a label are left out.
+    At most :data:`PER_CLASS` different texts of each label are used, those with the
+    smallest hashes. A text with both labels counts for each by its share of the rows,
+    and rows without a label are left out.
     """
     rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))
     rows = rows.where("label in (0, 1)").withColumn("digest", F.xxhash64("text"))
-    counts = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
-    # Hashes are even, so a range a little wider than needed holds enough of them.
+    texts = stored(rows.groupBy("digest").agg(F.avg("label").alias("label")), "labels")
     parts = []
-    for value, n in sorted(counts.items()):
-        part = rows.where(F.col("label") == value)
-        if n > 2 * PER_CLASS:
-            part = part.where(F.col("digest") < int(2**64 * (1.5 * PER_CLASS / n)) - 2**63)
-        parts.append(part.orderBy("digest").limit(PER_CLASS).select("label", _counts("text").alias("counts")).collect())
+    for part in (texts.where("label < 0.5"), texts.where("label >= 0.5")):
+        chosen = F.broadcast(part.orderBy("digest").limit(PER_CLASS))
+        one = rows.drop("label").join(chosen, "digest").groupBy("digest", "label").agg(F.first("text").alias("text"))
+        parts.append(one.orderBy("digest").select("label", _counts("text").alias("counts")).collect())
     found = [r for part in parts for r in part]
     if not found:
         return None
@@ -126,9 +126,11 @@ def text_counts(column: pa.Array):
             kind = _KIND[np.frombuffer(text, np.uint8)]
             if len(kind) > 2:
                 runs = kind[:-2] * _KINDS**2 + kind[1:-1] * _KINDS + kind[2:]
-                out[i, :-1] = np.bincount(runs, minlength=_KINDS**3)
+                out[i, : _KINDS**3] = np.bincount(runs, minlength=_KINDS**3)
         again = (words.hash[1:] == words.hash[:-1]) & (words.doc[1:] == words.doc[:-1])
-        out[:, -1] = 5 * np.bincount(words.doc[1:][again], minlength=n)
+        out[:, _KINDS**3] = 5 * np.bincount(words.doc[1:][again], minlength=n)
+        column = words.doc * _WORDS + (words.hash % np.uint64(_WORDS)).astype(np.int64)
+        out[:, -_WORDS:] = np.bincount(column, minlength=n * _WORDS).reshape(n, _WORDS)
         yield out
 
 
