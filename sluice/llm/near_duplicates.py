@@ -9,7 +9,9 @@ diagonal.
 
 Pairs within a group need not all be compared. So every text is first compared
 with the most central texts of each sketch it has, which links most groups.
-Then all pairs that share sketches but no group yet are compared.
+Then all texts that share sketches but no group yet are compared in blocks of
+bounded size, which give only the links found. A small signature of each text
+rules most of these comparisons out.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ CENTRES = 3
 SHARED = 2
 #: Texts of a sketch that the others are compared with in one task at once.
 _CHUNK = 1024
+#: Values of a signature, and how many standard errors its estimate may be too low: one pair in 300,000 is beyond.
+_VALUES, _ERRORS = 256, 4.5
 _LAST = np.uint64(2**64 - 1)
 
 
@@ -60,8 +64,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, key: str = "
     shared = _shared_sketches(texts)
     central = stored(_candidates(shared), "pairs")
     roots = _roots(stored(_similar(central, rows, similarity), "links"))
-    separate = stored(_separate_pairs(shared, texts, roots).join(central, ["a", "b"], "left_anti"), "pairs")
-    more = stored(_similar(separate, rows, similarity), "links")
+    more = stored(_separate_links(shared, texts, roots, rows, similarity), "links")
     if not more.isEmpty():
         roots = _roots(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
@@ -224,31 +227,103 @@ def _candidates(shared: DataFrame) -> DataFrame:
     return pairs.where(F.col("common") >= SHARED).select("a", "b")
 
 
-def _separate_pairs(shared: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
-    """a, b: every two texts of different groups that have enough sketches in common."""
+def _separate_links(shared: DataFrame, texts: DataFrame, roots: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """a, b: every two similar texts of different groups that have enough sketches in common."""
     placed = shared.select("node", "sketch").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     placed = stored(placed, "placed")
     each = placed.groupBy("sketch", "root").agg(F.count(F.lit(1)).alias("members"))
     apart = each.groupBy("sketch").agg(F.sum("members").alias("texts"), F.max(F.struct("members", "root")).alias("main"))
     apart = apart.where("texts > main.members")
-    chunks = F.ceil((F.col("texts") - F.col("main.members")) / _CHUNK)
-    open_ = placed.join(apart.select("sketch", F.col("main.root").alias("main"), chunks.alias("chunks")), "sketch")
+    blocks = {"left_blocks": F.col("texts"), "right_blocks": F.col("texts") - F.col("main.members")}
+    apart = apart.select("sketch", F.col("main.root").alias("main"), *(F.ceil(n / _CHUNK).alias(name) for name, n in blocks.items()))
+    open_ = placed.join(apart, "sketch")
     enough = open_.groupBy("node").agg(F.count(F.lit(1)).alias("open")).where(F.col("open") >= SHARED).select("node")
-    own = texts.select(F.col("row").alias("node"), F.transform("sketches", _short).alias("own"))
-    open_ = stored(open_.join(enough, "node").join(own, "node"), "open-sketches")
+    own = texts.join(enough, F.col("row") == F.col("node"), "left_semi").select("row", F.transform("sketches", _short).alias("own"))
+    known = stored(_shingles_of(own.select("row"), rows).join(own, "row").withColumnRenamed("row", "node"), "shingles")
+    open_ = stored(open_.join(known, "node"), "open-sketches")
 
     # All texts of a sketch meet those outside its largest group.
-    chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk")
-    left = open_.select("sketch", chunk, F.col("node").alias("a"), F.col("root").alias("a_root"), F.col("own").alias("a_own"), "main")
-    chunk = F.pmod(F.xxhash64("node"), "chunks").alias("chunk")
-    right = open_.where("root != main").select("sketch", chunk, F.col("node").alias("b"), F.col("root").alias("b_root"), F.col("own").alias("b_own"))
-    same = [F.col("a_own")[i] == F.col("b_own")[i] for i in range(SKETCHES)]
-    common = sum((s.cast("int") for s in same), F.lit(0))
-    # A pair meets in each sketch it shares; the first one makes the pair.
-    first = F.coalesce(*(F.when(s, F.col("a_own")[i]) for i, s in enumerate(same)))
-    once = (first == _short(F.col("sketch"))) & ((F.col("a_root") == F.col("main")) | (F.col("a") < F.col("b")))
-    pairs = left.join(right, ["sketch", "chunk"]).where((F.col("a_root") != F.col("b_root")) & once & (common >= SHARED))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    def side(of: DataFrame, right: bool) -> DataFrame:
+        ours, theirs = ("right", "left") if right else ("left", "right")
+        block = F.pmod(F.xxhash64("node"), f"{ours}_blocks").alias(ours)
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{theirs}_blocks") - 1)).alias(theirs)
+        spread = of.select("sketch", block, every, F.lit(right).alias("is_right"), "node", "root", "main", "own", "shingles")
+        return spread.select("sketch", "left", "right", "is_right", "node", "root", "main", "own", "shingles")
+
+    both = side(open_, False).unionByName(side(open_.where("root != main"), True))
+    both = both.repartition("sketch", "left", "right").sortWithinPartitions("sketch", "left", "right")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            pairs = np.array(_links_of_block(block, similarity), np.int64).reshape(-1, 2)
+            if len(pairs):
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return both.mapInArrow(compare, "a long, b long").distinct()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that agree in their first three columns, which follow each other."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        if held is not None:
+            table = pa.concat_tables([held, table])
+        keys = np.stack([table.column(i).to_numpy() for i in range(3)])
+        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+        start = 0
+        for cut in cuts.tolist():
+            yield table.slice(start, cut - start)
+            start = cut
+        held = table.slice(start)
+    if held is not None and len(held):
+        yield held
+
+
+def _links_of_block(block: pa.Table, similarity: float) -> list[tuple[int, int]]:
+    """The pairs of one text of the left and one of the right side that are similar and meet here first."""
+    right = block.column("is_right").to_numpy(zero_copy_only=False)
+    if right.all() or not right.any():
+        return []
+    own = block.column("own").combine_chunks().flatten().to_numpy().reshape(-1, SKETCHES)
+    node, root = block.column("node").to_numpy(), block.column("root").to_numpy()
+    main, sketch = block.column("main")[0].as_py(), np.int64(block.column("sketch")[0].as_py() >> 32)
+    a, b = np.flatnonzero(~right), np.flatnonzero(right)
+    meet = (root[a, None] != root[b]) & ((root[a, None] == main) | (node[a, None] < node[b]))
+    here = int(np.argmax(own[a[0]] == sketch))
+    common = np.ones(meet.shape, np.int8)
+    for i in range(SKETCHES):
+        if i != here:
+            same = own[a, i, None] == own[b, i]
+            common += same
+            if i < here:
+                meet &= ~same  # the pair meets in that sketch too
+    left, other = np.nonzero(meet & (common >= SHARED))
+    if not len(left):
+        return []
+    shingles = [np.frombuffer(s, "<u4") for s in block.column("shingles").to_pylist()]
+    marks = {i: _signature(shingles[i]) for i in {*a[left].tolist(), *b[other].tolist()}}
+    found = []
+    for i in np.unique(left).tolist():
+        near = b[other[left == i]]
+        mine, theirs = marks[a[i]], np.stack([marks[j] for j in near.tolist()])
+        filled = np.maximum(((mine != 0) | (theirs != 0)).sum(axis=1), 1)
+        alike = ((mine == theirs) & (mine != 0)).sum(axis=1) / filled
+        least = similarity - _ERRORS * np.sqrt(similarity * (1 - similarity) / filled)
+        for j in near[alike >= least].tolist():
+            if aligned_similarity(shingles[a[i]], shingles[j], similarity) >= similarity:
+                found.append((int(min(node[a[i]], node[j])), int(max(node[a[i]], node[j]))))
+    return found
+
+
+def _signature(shingles: np.ndarray) -> np.ndarray:
+    """The smallest shingle in each of :data:`_VALUES` equal ranges; 0 for none."""
+    ordered = np.sort(shingles)
+    share = ordered // (2**32 // _VALUES)
+    first = np.flatnonzero(np.append(True, share[1:] != share[:-1])[: len(share)])
+    out = np.zeros(_VALUES, np.uint32)
+    out[share[first]] = np.maximum(ordered[first], 1)
+    return out
 
 
 def _short(sketch: Column) -> Column:
@@ -256,11 +331,15 @@ def _short(sketch: Column) -> Column:
     return F.shiftright(sketch, 32).cast("int")
 
 
+def _shingles_of(needed: DataFrame, rows: DataFrame) -> DataFrame:
+    """row, shingles: the different shingles of each needed text, in text order."""
+    found = rows.join(broadcast_if_small(stored(needed, "needed")), "row", "left_semi")
+    return stored(found.select("row", _shingles("text").alias("shingles")), "shingles")
+
+
 def _similar(pairs: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     """The pairs of texts that are at least ``similarity`` alike."""
-    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "needed")
-    found = rows.join(broadcast_if_small(needed), "row", "left_semi")
-    shingles = stored(found.select("row", _shingles("text").alias("shingles")), "shingles")
+    shingles = _shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), rows)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
