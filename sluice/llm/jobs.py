@@ -79,7 +79,7 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     labels = _table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = quality.fit_quality(docs.where(~held_out).join(labels, "doc_id"))
+    model = quality.fit_quality(docs.where(~held_out), labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(model, F.col("text"), docs).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -10,6 +10,7 @@ texts vote, each with its similarity.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,9 +57,10 @@ class Neighbours:
     labels: np.ndarray
 
     def project(self, counts: np.ndarray) -> np.ndarray:
-        shares = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
-        out = (shares * self.weight - self.centre) @ self.axes
-        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
+        scaled = counts.copy()
+        _scale(scaled, self.weight)
+        scaled -= self.centre
+        return _unit(scaled @ self.axes)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """Share of label 1 in the votes on each row of counts."""
@@ -73,33 +75,45 @@ class Neighbours:
         return out
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality") -> Neighbours | None:
-    """Learn from texts labelled 0 or 1; None when there is none.
+def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> Neighbours | None:
+    """Learn from the texts of ``docs`` that ``labels`` marks 0 or 1 by ``key``; None when there is none.
 
     At most :data:`PER_CLASS` different texts of each label are used, those with the
-    smallest hashes. A text with both labels counts for each by its share of the rows,
-    and rows without a label are left out.
+    smallest hashes. A text with both labels counts for each by its share of the rows.
+    Null texts count as empty, and rows without a label or key are left out.
     """
-    rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))
-    rows = rows.where("label in (0, 1)").withColumn("digest", F.xxhash64("text"))
-    texts = stored(rows.groupBy("digest").agg(F.avg("label").alias("label")), "labels")
-    parts = []
-    for part in (texts.where("label < 0.5"), texts.where("label >= 0.5")):
-        chosen = F.broadcast(part.orderBy("digest").limit(PER_CLASS))
-        one = rows.drop("label").join(chosen, "digest").groupBy("digest", "label").agg(F.first("text").alias("text"))
-        parts.append(one.orderBy("digest").select("label", _counts("text").alias("counts")).collect())
-    found = [r for part in parts for r in part]
+    content = F.coalesce(F.col(text), F.lit(""))
+    marks = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    # Only hashes of texts are joined with labels, and only chosen texts are read again.
+    marked = docs.select(F.col(key).alias("key"), F.xxhash64(content).alias("digest")).join(marks, "key")
+    texts = stored(marked.groupBy("digest").agg(F.avg("label").alias("label")), "labels")
+    bad, good = (texts.where(part).orderBy("digest").limit(PER_CLASS) for part in ("label < 0.5", "label >= 0.5"))
+    chosen = F.broadcast(stored(bad.unionByName(good), "chosen"))
+    rows = docs.select(content.alias("text"), F.xxhash64(content).alias("digest")).join(chosen, "digest")
+    found = rows.groupBy("digest", "label").agg(F.first("text").alias("text")).select("digest", "label", _counts("text").alias("counts")).collect()
     if not found:
         return None
-    counts = np.array([np.frombuffer(r.counts, np.float32) for r in found])
-    shares = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
-    weight = np.log((1 + len(found)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    centre = (shares * weight).mean(axis=0)
-    centred = shares * weight - centre
-    axes = np.linalg.eigh(centred.T @ centred)[1][:, -DIMENSIONS:]
-    model = Neighbours(weight, centre, axes.astype(np.float32), np.zeros(0), np.array([r.label for r in found], np.float64))
-    model.vectors = model.project(counts)
-    return model
+    found.sort(key=lambda r: r.digest)
+    scaled = np.empty((len(found), _FEATURES), np.float32)
+    for row, r in zip(scaled, found):
+        row[:] = np.frombuffer(zlib.decompress(r.counts), np.float32)
+    weight = np.log((1 + len(found)) / (1 + np.count_nonzero(scaled, axis=0))).astype(np.float32) + 1
+    _scale(scaled, weight)
+    centre = scaled.mean(axis=0)
+    scaled -= centre
+    axes = np.linalg.eigh(scaled.T @ scaled)[1][:, -DIMENSIONS:].astype(np.float32)
+    return Neighbours(weight, centre, axes, _unit(scaled @ axes), np.array([r.label for r in found], np.float64))
+
+
+def _scale(counts: np.ndarray, weight: np.ndarray) -> None:
+    """Turn counts into weighted roots of their shares, in place."""
+    counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    np.sqrt(counts, out=counts)
+    counts *= weight
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
 def quality_score(model: Neighbours | None, text: Column, docs: DataFrame) -> Column:
@@ -136,4 +150,4 @@ def text_counts(column: pa.Array):
 
 @F.arrow_udf(BinaryType())
 def _counts(column: pa.Array) -> pa.Array:
-    return pa.array([row.tobytes() for part in text_counts(column) for row in part], pa.binary())
+    return pa.array([zlib.compress(row.tobytes(), 1) for part in text_counts(column) for row in part], pa.binary())

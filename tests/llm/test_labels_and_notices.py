@@ -11,7 +11,8 @@ from sluice.llm.quality import fit_quality, quality_score
 
 
 def scores(spark, labelled, texts):
-    model = fit_quality(spark.createDataFrame(labelled, "text string, quality int"))
+    rows = spark.createDataFrame([(i, *row) for i, row in enumerate(labelled)], "doc_id long, text string, quality int")
+    model = fit_quality(rows.drop("quality"), rows.drop("text"))
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     return {r.text: r.score for r in docs.select("text", quality_score(model, F.col("text"), docs).alias("score")).collect()}
 

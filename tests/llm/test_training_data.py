@@ -157,12 +157,12 @@ def test_quality_is_learned_from_labelled_texts(spark):
     good = [(i, prose(i, 60).capitalize() + ".", 1) for i in range(80)]
     bad = [(1000 + i, " ".join(w.upper() + "!!" for w in prose(i, 60).split()), 0) for i in range(80)]
     rows = spark.createDataFrame(good + bad, "doc_id long, text string, quality int")
-    model = quality.fit_quality(rows.where("doc_id % 4 != 1"))
+    model = quality.fit_quality(rows.where("doc_id % 4 != 1"), rows)
     scored = rows.select("quality", "doc_id", quality.quality_score(model, F.col("text"), rows).alias("score")).where("doc_id % 4 = 1")
     assert all((r.score >= 0.5) == (r.quality == 1) for r in scored.collect())
     odd = odd_documents(spark)
     assert all(0 <= r.s <= 1 for r in odd.select(quality.quality_score(model, F.col("text"), odd).alias("s")).collect())
-    assert quality.fit_quality(rows.limit(0)) is None
+    assert quality.fit_quality(rows.limit(0), rows) is None
 
 
 def test_language_combines_evidence(spark):
