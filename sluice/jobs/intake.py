@@ -21,6 +21,7 @@ from sluice.operators import events as EV
 from sluice.operators import intake as I
 from sluice.operators import ledger as L
 from sluice.operators import manifest as M
+from sluice.operators import types as TY
 from sluice.plans import versions as V
 from sluice.plans.materialize import materialize
 from sluice.sources import tables as T
@@ -170,6 +171,14 @@ def bulk_convert_by_header(spark: SparkSession, tables_dir: str, out_dir: str |
     return winners.select("dataset", F.col("columns").alias("group_header"), "n_rows")
 
 
+def type_datasets(spark: SparkSession, tables_dir: str, typed_dir: str | None = None) -> DataFrame:
+    """Write the datasets of the winning valid files with typed columns, apart from the all-text ones."""
+    landing = T.landing_files(spark, tables_dir)
+    winners = materialize(_winners(spark, tables_dir).where(F.col("status") == "written"))
+    content = V.attach_content(winners.select(*V.VERSION_KEY), landing).join(winners.select("path", "dataset"), "path")
+    return TY.write_typed(content, winners.select("dataset", "header", "columns"), typed_dir or D.staging_dir(spark, "typed"))
+
+
 def run_intake(
     spark: SparkSession,
     tables_dir: str,

@@ -29,6 +29,11 @@ def hourly_readings(spark: SparkSession, tables_dir: str, root: str | None = Non
     return U.hourly_readings(measurement_history(spark, tables_dir, root))
 
 
+def recording_sessions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """When each dataset's source ran without a pause of over a minute, from :func:`measurement_history`."""
+    return U.recording_sessions(measurement_history(spark, tables_dir, root))
+
+
 def landing_capture_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 99th percentile and greatest capture lag per folder, to size a stream's watermark."""
     return U.capture_lag(T.landing_captures(spark, tables_dir))

@@ -50,12 +50,18 @@ def header_table(header: Column | str) -> Column:
     return F.concat(F.lit("group_"), F.sha2(F.to_json(header), 256))
 
 
-def stage_rows(files: DataFrame, staging: str) -> str:
-    """Extract the data rows of ``files`` (dataset, path, content) into the new folder ``staging``, by header."""
+def stage_rows(files: DataFrame, staging: str, repeated_headers: bool = True) -> str:
+    """Extract the data rows of ``files`` (dataset, path, content) into the new folder ``staging``, by header.
+
+    Data lines equal to the header are left out unless ``repeated_headers`` is true.
+    """
     lined = files.select("path", "dataset", X.content_lines("content").alias("lines"))
     # The table is found before the lines are spread, so that no row carries all lines with it.
     lined = lined.withColumn("table", header_table(X.header_names(X.header_line("lines"))))
-    rows = lined.select("path", "dataset", "table", F.posexplode(X.data_lines("lines")).alias("pos", "line"))
+    data = X.data_lines("lines")
+    if not repeated_headers:
+        data = F.filter(data, lambda line: line != X.header_line("lines"))
+    rows = lined.select("path", "dataset", "table", F.posexplode(data).alias("pos", "line"))
     return stage_lines(rows.select("path", "dataset", "table", (F.col("pos") + 1).alias("row_no"), "line"), staging)
 
 
@@ -143,7 +149,7 @@ def read_header_table(spark: SparkSession, out_dir: str, header: Sequence[str],
 def restage(staging: str, plan: DataFrame, folder: str) -> str:
     """Stage the rows of ``staging`` again, by the ``table`` that ``plan`` gives each dataset."""
     tables = broadcast_if_small(materialize(plan.select("dataset", "table")))
-    rows = plan.sparkSession.read.schema(STAGED_SCHEMA).parquet(staging)
+    rows = plan.sparkSession.read.schema(STAGED_SCHEMA).parquet(staging).drop("table")
     rows.join(tables, "dataset").write.partitionBy("table").parquet(folder)
     return folder
 

@@ -8,20 +8,19 @@ are numbered over the whole table and compared line by line in groups of
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import names as N
 from sluice.functions import text as X
+from sluice.functions.values import number_value, time_value
 from sluice.operators.content import colliding_names
 from sluice.plans import versions as V
 from sluice.plans.materialize import broadcast_if_small, materialize
 from sluice.plans.ranking import rank_within
 
-#: A time as measurement files write it, in UTC.
-_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
-_NUMBER = r"^[+-]?[0-9]+([.,][0-9]+)?\z"
-
 _UPLOAD = ["path", "modified_at", "size"]
 #: Which of several readings of one time and column counts: the greatest in this order.
 _PRECEDENCE = ["modified_at", "path", "size", "nth", "row_no"]
@@ -90,26 +89,32 @@ def upload_changes(landing: DataFrame, root: str = N.LANDING_ROOT) -> DataFrame:
     return changes.where(F.col("modified_at").isNotNull() & F.col("previous_modified_at").isNotNull())
 
 
-def timed_rows(landing: DataFrame, root: str = N.LANDING_ROOT) -> DataFrame:
-    """Data rows of every convertible upload: its key, dataset, row_no, clean columns, values and time.
+def convertible(uploads: DataFrame) -> DataFrame:
+    """Uploads with data rows, all required columns and distinct clean names.
 
-    ``time`` is null where the row's ``Time`` cannot be read. Uploads without
-    data rows, without a required column or with clashing clean names are left out.
+    ``content`` gives way to its ``lines``, the header, clean ``columns`` and n_rows.
     """
-    lined = csv_uploads(landing, root).withColumn("lines", X.content_lines("content")).drop("content")
-    headed = lined.withColumn("header", X.header_names(X.header_line("lines")))
-    named = headed.withColumn("columns", N.clean_column_names("header")).where(
-        (X.data_row_count("lines") > 0)
+    lined = uploads.withColumn("lines", X.content_lines("content")).drop("content")
+    headed = lined.withColumn("header", X.header_names(X.header_line("lines"))).withColumn("n_rows", X.data_row_count("lines"))
+    return headed.withColumn("columns", N.clean_column_names("header")).where(
+        (F.col("n_rows") > 0)
         & (F.size(X.missing_names("header")) == 0)
         & (F.size(colliding_names("header", "columns")) == 0)
     )
+
+
+def timed_rows(landing: DataFrame, root: str = N.LANDING_ROOT) -> DataFrame:
+    """Data rows of every convertible upload: its key, dataset, row_no, clean columns, values and time.
+
+    ``time`` is null where the row's ``Time`` cannot be read.
+    """
+    named = convertible(csv_uploads(landing, root))
     rows = named.select(*_UPLOAD, "nth", "columns", F.posexplode(X.data_lines("lines")).alias("_pos", "_line"))
     valued = rows.select(
         *_UPLOAD, "nth", "columns", (F.col("_pos") + 1).cast("long").alias("row_no"), X.field_values("_line").alias("values")
     )
     written = F.get("values", F.array_position("columns", "Time").cast("int") - 1)
-    time = F.when(written.rlike(_TIME), F.concat(written, F.lit("Z")).try_cast("timestamp"))
-    return V.with_names(valued.withColumn("time", time), root).select(*valued.columns, "dataset", "time")
+    return V.with_names(valued.withColumn("time", time_value(written)), root).select(*valued.columns, "dataset", "time")
 
 
 def readings(rows: DataFrame) -> DataFrame:
@@ -117,8 +122,7 @@ def readings(rows: DataFrame) -> DataFrame:
     cells = rows.where(F.col("time").isNotNull()).select(
         "dataset", "time", *_PRECEDENCE, "values", F.posexplode("columns").alias("_at", "column")
     )
-    text = F.get("values", F.col("_at"))
-    value = F.when(text.rlike(_NUMBER), F.replace(text, F.lit(","), F.lit(".")).try_cast("double"))
+    value = number_value(F.get("values", F.col("_at")))
     numbers = cells.where("column != 'Time'").withColumn("value", value).where("value IS NOT NULL")
     return latest_readings(numbers)
 
@@ -161,6 +165,37 @@ def hourly_readings(series: DataFrame) -> DataFrame:
     )
 
 
+def recording_sessions(series: DataFrame, gap: dt.timedelta = dt.timedelta(seconds=60)) -> DataFrame:
+    """Uninterrupted stretches of each dataset's readings; a pause longer than ``gap`` parts them.
+
+    Times in one slot as wide as ``gap`` always belong together, so they are summed
+    up first. One task then orders at most one row for each such slot of a dataset.
+    """
+    micros = gap // dt.timedelta(microseconds=1)
+    time = F.unix_micros("time")
+    slot = time - F.pmod(time, F.lit(max(micros, 1)))
+    times = series.groupBy("dataset", "time").agg(F.count(F.lit(1)).alias("readings"))
+    slots = times.groupBy("dataset", slot.alias("slot")).agg(
+        F.min("time").alias("first"), F.max("time").alias("last"), F.count(F.lit(1)).alias("times"), F.sum("readings").alias("readings")
+    )
+    order = Window.partitionBy("dataset").orderBy("first")
+    silent = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
+    marked = slots.withColumn("silent", silent)
+    starts = F.count_if(F.col("silent").isNull() | (F.col("silent") > micros))
+    return (
+        marked.withColumn("session", starts.over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("dataset", "session")
+        .agg(
+            F.min("first").alias("started_at"),
+            F.max("last").alias("ended_at"),
+            F.sum("times").alias("times"),
+            F.sum("readings").alias("readings"),
+            F.min_by("silent", "first").alias("silent_us"),
+        )
+        .drop("session")
+    )
+
+
 def capture_lag(captures: DataFrame) -> DataFrame:
     """Per directory: how long after its modification time each file version was first captured.
 

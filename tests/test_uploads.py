@@ -49,6 +49,17 @@ def series_of(tables_dir):
     return series
 
 
+def sessions_of(series, gap):
+    found = []
+    for (dataset, time), readings in sorted(Counter(key[:2] for key in series).items()):
+        last = found[-1] if found and found[-1][0] == dataset else None
+        if last and time - last[2] <= gap:
+            last[2:5] = time, last[3] + 1, last[4] + readings
+        else:
+            found.append([dataset, time, time, 1, readings, last and (time - last[2]) // dt.timedelta(microseconds=1)])
+    return found
+
+
 @pytest.mark.parametrize("tables", TABLES)
 def test_upload_changes(spark, tables):
     by_path = defaultdict(list)
@@ -83,6 +94,8 @@ def test_series_and_its_hours(spark, tables, scratch_dir):
         values = [v for _, v in found]
         expected.append((*key, len(values), sum(values) / len(values), min(values), max(values), max(found)[1]))
     same_rows(U.hourly_readings(got), expected)
+    same_rows(U.recording_sessions(got), sessions_of(series, dt.timedelta(seconds=60)))
+    same_rows(U.recording_sessions(got, dt.timedelta(0)), sessions_of(series, dt.timedelta(0)))
 
 
 def test_older_upload_replaces_no_reading(spark, scratch_dir):
@@ -115,3 +128,12 @@ def test_landing_capture_lag(spark, tables):
         at = [known[-(-len(known) * p // 100) - 1] if known else None for p in (50, 99, 100)]
         expected.append((directory, len(known), len(lags) - len(known), *at))
     assert rows_of(uploads.landing_capture_lag(spark, data_dir(tables))) == Counter(expected)
+
+
+def test_sessions_end_after_longer_pauses_only(spark):
+    start = dt.datetime(1969, 12, 31, 23, 59, 30, tzinfo=UTC)
+    rows = [("a", start + dt.timedelta(seconds=s), "x") for s in (0, 59, 119, 180, 180.5)]
+    got = U.recording_sessions(spark.createDataFrame(rows, "dataset string, time timestamp, column string"))
+    second = start + dt.timedelta(seconds=180)
+    same_rows(got, [("a", start, start + dt.timedelta(seconds=119), 3, 3, None),
+                    ("a", second, second + dt.timedelta(seconds=0.5), 2, 2, 61_000_000)])
