@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import uploads as U
 from sluice.operators.convert import staging_dir
 from sluice.sources import tables as T
+from sluice.streaming import settled as S
 
 
 def upload_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,3 +40,17 @@ def recording_sessions(spark: SparkSession, tables_dir: str, root: str | None =
 def landing_capture_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 99th percentile and greatest capture lag per folder, to size a stream's watermark."""
     return U.capture_lag(T.landing_captures(spark, tables_dir))
+
+
+def settled_uploads(
+    spark: SparkSession, tables_dir: str, quiet: dt.timedelta = S.QUIET, root: str | None = None
+) -> DataFrame:
+    """Pass on each landing file version once it has stayed unchanged for ``quiet``.
+
+    The captures are read as a stream. A later call with the same ``root`` goes on
+    where the last one stopped.
+    """
+    root = (root or staging_dir(spark, "settled")).rstrip("/")
+    S.log_captures(T.stream_table(spark, tables_dir, T.LANDING_CAPTURES), f"{root}/log", f"{root}/checkpoint").awaitTermination()
+    S.release(spark.read.schema(S.LOG_SCHEMA).parquet(f"{root}/log"), f"{root}/settled", quiet)
+    return spark.read.parquet(f"{root}/settled")

@@ -25,6 +25,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The same table as a stream of its files."""
+    schema = read_table(spark, tables_dir, name).schema
+    # A pattern, unlike a plain path, may also name a table that is a single file.
+    return spark.readStream.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
+
+
 def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured landing folder: path, modified_at, size, content; one row per capture."""
     return read_table(spark, tables_dir, LANDING_FILES)
