@@ -81,6 +81,11 @@ def stem_of(file: Column | str) -> Column:
     return F.left(f, F.length(f) - F.length(extension_of(f)))
 
 
+def stripped(text: Column | str) -> Column:
+    """``text`` without white space at its ends."""
+    return F.regexp_replace(_col(text), _EDGE_WHITE_SPACE, "")
+
+
 def dataset_name(stem: Column | str) -> Column:
     """Clean a stem into a dataset name.
 
@@ -89,8 +94,7 @@ def dataset_name(stem: Column | str) -> Column:
     of n inner spaces thus gives ceil(n/2) underscores. Tabs and every other
     character stay.
     """
-    stripped = F.regexp_replace(_col(stem), _EDGE_WHITE_SPACE, "")
-    return F.regexp_replace(stripped, " {1,2}", "_")
+    return F.regexp_replace(stripped(stem), " {1,2}", "_")
 
 
 def clean_column_name(name: Column | str) -> Column:

@@ -12,15 +12,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions import names as N
+from sluice.functions import text as X
 from sluice.jobs.files import current_facts
 from sluice.operators import archive as A
 from sluice.operators import catalog as CAT
+from sluice.operators import content as K
 from sluice.operators import convert as C
 from sluice.operators import datasets as D
 from sluice.operators import events as EV
 from sluice.operators import intake as I
 from sluice.operators import ledger as L
 from sluice.operators import manifest as M
+from sluice.operators import repair as RP
 from sluice.operators import types as TY
 from sluice.plans import versions as V
 from sluice.plans.materialize import materialize
@@ -325,6 +329,30 @@ def quarantine_rejected(spark: SparkSession, tables_dir: str, quarantine_dir: st
     return rejected.select("path", "dataset", "verdict", "missing", "size")
 
 
+def repair_rejected(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Convert rejected files whose only faults are encoding, separator or spelling, and announce each file's outcome."""
+    base = (root or D.staging_dir(spark, "repair")).rstrip("/")
+    landing = T.landing_files(spark, tables_dir)
+    facts = materialize(current_facts(spark, tables_dir, "n_rows", "header", "sha256").where("n_rows > 0"))
+    lacking = F.size(X.missing_names("header")) > 0
+    clashing = F.size(K.colliding_names("header", "columns")) > 0
+    valid = facts.withColumn("columns", N.clean_column_names("header")).where(~lacking & ~clashing)
+    rejected = materialize(facts.where(lacking).select(*V.VERSION_KEY, "dataset"))
+    content = V.attach_content(rejected.select(*V.VERSION_KEY), landing, keys_materialized=True)
+    content = content.select("path", "modified_at", "content").join(rejected.select("path", "dataset"), "path")
+    files = materialize(RP.with_outcome(RP.judged(content), valid))
+    converted = files.where("outcome = 'converted'")
+    if not converted.isEmpty():
+        RP.write_repaired(content.join(converted.select("path"), "path", "left_semi"), converted.select("dataset", "header"), f"{base}/curated")
+    events = files.select(
+        "path", F.lit(4).alias("seq"), F.col("outcome").alias("code"), F.lit("user").alias("audience"),
+        F.concat("dataset", F.lit(".csv")).alias("file"), "dataset",
+        F.concat(F.lit("Repair of "), N.file_of("path"), F.lit(": "), "outcome").alias("text"),
+    )
+    I.publish(events, f"{base}/log")
+    return files.select("path", "dataset", "encoding", "separator", "missing", "n_rows", "outcome")
+
+
 def report_per_dataset(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Profile each dataset conversion writes and post the report to the user topic."""
     from sluice.operators import report as R
