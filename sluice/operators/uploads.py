@@ -94,9 +94,9 @@ def convertible(uploads: DataFrame) -> DataFrame:
 
     ``content`` gives way to its ``lines``, the header, clean ``columns`` and n_rows.
     """
-    lined = uploads.withColumn("lines", X.content_lines("content")).drop("content")
-    headed = lined.withColumn("header", X.header_names(X.header_line("lines"))).withColumn("n_rows", X.data_row_count("lines"))
-    return headed.withColumn("columns", N.clean_column_names("header")).where(
+    lined = uploads.withColumn("lines", X.computed_once(X.content_lines("content"))).drop("content")
+    headed = lined.withColumn("header", X.computed_once(X.header_names(X.header_line("lines")))).withColumn("n_rows", X.data_row_count("lines"))
+    return headed.withColumn("columns", X.computed_once(N.clean_column_names("header"))).where(
         (F.col("n_rows") > 0)
         & (F.size(X.missing_names("header")) == 0)
         & (F.size(colliding_names("header", "columns")) == 0)
