@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from sluice.operators import datasets as D
 from sluice.operators import uploads as U
 from sluice.sources.landing import LANDING_SCHEMA
 
@@ -22,3 +25,24 @@ def test_filters_on_headers_do_not_parse_files_again(spark):
     assert [r.path for r in found.collect()] == ["/landing/incoming/a.csv"]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("makeValid") == 1
+
+
+def test_datasets_of_many_headers_take_few_jobs(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(D, "BLOCK_ROWS", 2)
+    count = 60
+    files = spark.createDataFrame(
+        [(f"d{i}", f"/d{i}", bytearray(f"Time;V {i};v {i}\n1;\n2;b;x;y\n3\n".encode())) for i in range(count)],
+        "dataset string, path string, content binary",
+    )
+    plan = spark.createDataFrame([(f"d{i}", ["Time", f"V {i}", f"v {i}0"]) for i in range(count)], "dataset string, header array<string>")
+    staged = D.stage_rows(files, f"{scratch_dir}/staged")
+    spark.sparkContext.setJobGroup("many headers", "")
+    try:
+        assert D.write_datasets(staged, plan, f"{scratch_dir}/curated") == {}
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("many headers")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < count
+    table = spark.read.parquet(f"{scratch_dir}/curated/d7.parquet")
+    assert table.columns == ["Time", "V_7", "v_70"]
+    assert [tuple(r) for r in table.orderBy(F.col("Time")).collect()] == [("1", None, None), ("2", "b", "x"), ("3", None, None)]
