@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from sluice.jobs.folders import run_folder_intake, run_folder_stream
+from sluice.operators import intake as I
+from sluice.sources.landing import LANDING_SCHEMA
+from sluice.streaming import intake as SI
 
 
 def test_stream_takes_new_files_and_a_run_takes_the_rest(spark, scratch_dir):
@@ -36,3 +40,22 @@ def test_stream_takes_new_files_and_a_run_takes_the_rest(spark, scratch_dir):
     run_folder_intake(spark, landing, *outputs)
     assert outcomes() == [("a b.csv", "converted"), ("a b.csv", "overwritten"), ("none.csv", "empty")]
     assert [r["Vпр"] for r in spark.read.parquet(f"{outputs[0]}/a_b.parquet").collect()] == ["3"]
+
+
+def test_versions_of_one_path_in_a_batch_share_one_run(spark, scratch_dir, monkeypatch):
+    rows = [
+        ("/landing/incoming/a.csv", dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc), len(text), bytearray(text.encode()))
+        for day, text in [(1, "Time;Vпр\n1;1\n"), (2, "Time;Vпр\n1;22\n"), (2, "Time;Vпр\n1;333\n"), (3, "Time\n1\n")]
+    ]
+    batch = spark.createDataFrame(rows, LANDING_SCHEMA)
+    targets = I.IntakeTargets(*(f"{scratch_dir}/{n}" for n in ("raw", "curated", "log", "ledger")))
+    runs, run = [], I.run
+    monkeypatch.setattr(I, "run", lambda *args, **kwargs: runs.append(1) or run(*args, **kwargs))
+    stems = spark.createDataFrame([], "dataset string")
+    SI.handle_batch(batch, 0, I.read_ledger(spark, f"{scratch_dir}/none"), stems, targets)
+    ledger = I.read_ledger(spark, targets.ledger_dir)
+    outcomes = [r.outcome for r in SI.final_outcomes(ledger, stems).orderBy("modified_at", "size").collect()]
+    assert outcomes == ["converted", "overwritten", "overwritten", "invalid"]
+    assert [tuple(r) for r in spark.read.parquet(f"{targets.curated_dir}/a.parquet").collect()] == [("1", "333")]
+    texts = [r.value.decode() for r in I.read_log(spark, targets.log_dir).orderBy("offset").collect()]
+    assert len(texts) == 11 and len(runs) == 1

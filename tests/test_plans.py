@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice.jobs import files, landing, ledger, messages
 from sluice.operators import convert as C
+from sluice.plans.materialize import materialize
 from sluice.sources import tables as T
 from tests.conftest import data_dir
 
@@ -51,3 +52,8 @@ def test_message_order_checks_window_by_bucket(spark):
     plan = plan_of(messages.partition_offset_gaps(spark, data_dir("sf0.01")))
     window_specs = [line for line in plan.splitlines() if "Window [" in line]
     assert any("_b" in line for line in window_specs)
+
+
+def test_small_materialized_tables_have_few_partitions(spark):
+    counts = materialize(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    assert counts.count() == 7 and counts.rdd.getNumPartitions() == 1
