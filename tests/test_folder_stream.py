@@ -7,7 +7,7 @@ import os
 
 from sluice.jobs.folders import run_folder_intake, run_folder_stream
 from sluice.operators import intake as I
-from sluice.sources.landing import LANDING_SCHEMA
+from sluice.sources.landing import LANDING_SCHEMA, watch_capture_log
 from sluice.streaming import intake as SI
 
 
@@ -59,3 +59,15 @@ def test_versions_of_one_path_in_a_batch_share_one_run(spark, scratch_dir, monke
     assert [tuple(r) for r in spark.read.parquet(f"{targets.curated_dir}/a.parquet").collect()] == [("1", "333")]
     texts = [r.value.decode() for r in I.read_log(spark, targets.log_dir).orderBy("offset").collect()]
     assert len(texts) == 11 and len(runs) == 1
+
+
+def test_watching_keeps_its_state_in_few_parts(spark, scratch_dir):
+    spark.createDataFrame([], LANDING_SCHEMA).write.parquet(f"{scratch_dir}/log")
+    SI.watch(watch_capture_log(spark, f"{scratch_dir}/log"), f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+    row = ("/landing/incoming/a.csv", dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), 0, bytearray())
+    spark.createDataFrame([row], LANDING_SCHEMA).write.mode("append").parquet(f"{scratch_dir}/log")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    SI.watch(watch_capture_log(spark, f"{scratch_dir}/log", 100), f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 1
+    assert sorted(n for n in os.listdir(f"{scratch_dir}/checkpoint/state/0") if n.isdigit()) == ["0", "1", "2", "3"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
