@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.jobs import files, intake, landing, requests
+from sluice.operators import archive as A
 from sluice.operators import convert as C
 from sluice.operators import datasets as D
 from sluice.operators import intake as I
@@ -167,6 +168,36 @@ def test_refused_file_is_not_retried(spark, scratch_dir):
     ]
 
 
+def test_rounds_of_one_file_share_their_spark_jobs(spark, scratch_dir):
+    import datetime as dt
+
+    from sluice.sources.landing import LANDING_SCHEMA
+
+    tables, odd, start = f"{scratch_dir}/tables", data_dir("odd"), dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    spark.read.parquet(f"{odd}/target_catalog.parquet").limit(0).write.parquet(f"{tables}/target_catalog.parquet")
+    spark.read.parquet(f"{odd}/intake_ledger.parquet").limit(0).write.parquet(f"{tables}/intake_ledger.parquet")
+    # Made-up files. The first three clean to one dataset, and the column names of the first clash.
+    files = {"a b.csv": "Time;Vпр;a b;a_b\n1;2;3;4\n", "a_b.csv": "Time;Vпр\n1;2\n", "a  b.csv": "Time;Vпр\n1;3\n"}
+    files |= {f"{i:02}.csv": f"Time;Vпр\n1;{i}\n" for i in range(12)}
+    rows = [(f"/landing/incoming/{n}", start + dt.timedelta(hours=i), len(t.encode()), bytearray(t.encode()))
+            for i, (n, t) in enumerate(files.items())]
+    spark.createDataFrame(rows, LANDING_SCHEMA).write.parquet(f"{tables}/landing_files.parquet")
+
+    spark.sparkContext.setJobGroup("drain", "rounds of one file")
+    drained = intake.drain_backlog(spark, tables, root=scratch_dir)
+    spark.sparkContext.setJobGroup("other", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("drain")) < 15 * len(files)
+    outcomes = ["failed", "converted", "overwritten", *["converted"] * 12]
+    same_rows(drained, [(row[0], n, outcome) for n, (row, outcome) in enumerate(zip(rows, outcomes), 1)])
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/curated/a_b.parquet").collect()] == [("1", "3")]
+    raw = {r.dataset: bytes(r.content).decode() for r in A.read_raw(spark, f"{scratch_dir}/raw").collect()}
+    assert raw == {"a_b": files["a  b.csv"], **{n[:-4]: t for n, t in list(files.items())[3:]}}
+    # Every file is stored, validated and converted or refused; the names of two are changed.
+    offsets = [r.offset for r in I.read_log(spark, f"{scratch_dir}/log").where("topic = 'intake.user'").collect()]
+    assert sorted(offsets) == list(range(3 * len(files) + 2 - 1))
+    assert intake.drain_backlog(spark, tables, root=scratch_dir).isEmpty()
+
+
 def test_folder_intake_end_to_end(spark, scratch_dir):
     import os
 
