@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import unicodedata
 from functools import lru_cache
 
@@ -13,6 +14,8 @@ import numpy as np
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([^\w\s']*)\Z")
 #: Python counts these as blanks, tokenizers do not.
 _ODD_BLANKS = re.compile("[\x1c-\x1f\x85]")
+#: Packs so many ids as little-endian unsigned 32-bit integers.
+_PACKED = [struct.Struct(f"<{n}I").pack for n in range(16)]
 #: Entries of each generation of encoded words.
 _MEMORY = 150_000
 
@@ -53,6 +56,8 @@ class Encoder:
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         latin = [chr(c) for c in range(0x61, 0x100) if chr(c).isalpha()]
         self.letters = str.maketrans({c: level.pre_tokenize_str(c)[0][0] for c in latin})
+        # Asking the tokenizer for its model makes a new object each time.
+        self.model = self.tokenizer.model
         self.chunks = _Memory()
         self.parts = _Memory()
 
@@ -63,10 +68,11 @@ class Encoder:
         words = text.split()
         out = list(map(self.chunks.get, words))
         if None in out:
+            chunks = self.chunks
             for i, ids in enumerate(out):
                 if ids is None:
-                    known = self.chunks[words[i]]
-                    out[i] = self.chunks.keep(words[i], self._chunk(words[i])) if known is None else known
+                    word = words[i]
+                    out[i] = chunks.get(word) or chunks.keep(word, chunks.older.get(word) or self._chunk(word))
         return np.frombuffer(b"".join(out), "<u4")
 
     def _plain(self, text: str) -> list[int]:
@@ -80,8 +86,9 @@ class Encoder:
         word, signs = plain[1].lower(), plain[2]
         ids = self.parts[word]
         if ids is None:
-            tokens = self.tokenizer.model.tokenize(word.translate(self.letters))
-            ids = self.parts.keep(word, np.array([t.id for t in tokens], dtype="<u4").tobytes())
+            spelled = word if word.isascii() else word.translate(self.letters)
+            tokens = [t.id for t in self.model.tokenize(spelled)]
+            ids = self.parts.keep(word, _PACKED[len(tokens)](*tokens) if len(tokens) < len(_PACKED) else struct.pack(f"<{len(tokens)}I", *tokens))
         if not signs:
             return ids
         tail = self.parts[signs]
