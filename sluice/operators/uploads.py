@@ -9,6 +9,7 @@ are numbered over the whole table and compared line by line in groups of
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,11 +20,16 @@ from sluice.functions.values import number_value, time_value
 from sluice.operators.content import colliding_names
 from sluice.plans import versions as V
 from sluice.plans.materialize import broadcast_if_small, materialize
-from sluice.plans.ranking import rank_within
+from sluice.plans.ranking import rank_within, with_row_numbers
 
 _UPLOAD = ["path", "modified_at", "size"]
 #: Which of several readings of one time and column counts: the greatest in this order.
 _PRECEDENCE = ["modified_at", "path", "size", "nth", "row_no"]
+#: A stored series; ``added_by`` tells the calls of :func:`add_readings` apart.
+SERIES_SCHEMA = (
+    "dataset string, time timestamp, column string, modified_at timestamp, path string, size long, nth int, row_no long, "
+    "value double, added_by string"
+)
 
 
 def csv_uploads(landing: DataFrame, root: str = N.LANDING_ROOT) -> DataFrame:
@@ -108,23 +114,37 @@ def timed_rows(landing: DataFrame, root: str = N.LANDING_ROOT) -> DataFrame:
 
     ``time`` is null where the row's ``Time`` cannot be read.
     """
-    named = convertible(csv_uploads(landing, root))
-    rows = named.select(*_UPLOAD, "nth", "columns", F.posexplode(X.data_lines("lines")).alias("_pos", "_line"))
+    # Names are derived for each file, not for each of its rows.
+    named = V.with_names(convertible(csv_uploads(landing, root)), root)
+    rows = named.select(*_UPLOAD, "nth", "dataset", "columns", F.posexplode(X.data_lines("lines")).alias("_pos", "_line"))
     valued = rows.select(
-        *_UPLOAD, "nth", "columns", (F.col("_pos") + 1).cast("long").alias("row_no"), X.field_values("_line").alias("values")
+        *_UPLOAD, "nth", "dataset", "columns", (F.col("_pos") + 1).cast("long").alias("row_no"), X.field_values("_line").alias("values")
     )
     written = F.get("values", F.array_position("columns", "Time").cast("int") - 1)
-    return V.with_names(valued.withColumn("time", time_value(written)), root).select(*valued.columns, "dataset", "time")
+    return valued.withColumn("time", time_value(written))
 
 
 def readings(rows: DataFrame) -> DataFrame:
-    """The number in each cell of :func:`timed_rows`, the latest one per dataset, time and column."""
-    cells = rows.where(F.col("time").isNotNull()).select(
-        "dataset", "time", *_PRECEDENCE, "values", F.posexplode("columns").alias("_at", "column")
+    """The number in each cell of :func:`timed_rows`, the latest one per dataset, time and column.
+
+    Uploads are numbered in order of precedence first. One integer then tells which
+    reading counts, so that readings are hashed, not sorted.
+    """
+    upload = [*_UPLOAD, "nth"]
+    uploads = with_row_numbers(rows.select(*upload).distinct(), [c for c in _PRECEDENCE if c in upload], "_upload")
+    uploads = broadcast_if_small(materialize(uploads))
+    # A file is one array of lines, so a row number has 31 bits at most.
+    place = F.shiftleft("_upload", 31).bitwiseOR(F.col("row_no")).alias("_place")
+    timed = rows.where(F.col("time").isNotNull()).join(uploads, upload).select("dataset", "time", place, "values", "columns")
+    # Whole rows are shuffled, as their cells are many more.
+    cells = timed.repartition("dataset", "time").select(
+        "dataset", "time", "_place", "values", F.posexplode("columns").alias("_at", "column")
     )
     value = number_value(F.get("values", F.col("_at")))
     numbers = cells.where("column != 'Time'").withColumn("value", value).where("value IS NOT NULL")
-    return latest_readings(numbers)
+    latest = numbers.groupBy("dataset", "time", "column").agg(F.max_by("value", "_place").alias("value"), F.max("_place").alias("_place"))
+    numbered = latest.withColumn("_upload", F.shiftright("_place", 31)).withColumn("row_no", F.col("_place").bitwiseAND(F.lit((1 << 31) - 1)))
+    return numbered.join(uploads, "_upload").select("dataset", "time", "column", *_PRECEDENCE, "value")
 
 
 def latest_readings(numbers: DataFrame) -> DataFrame:
@@ -144,12 +164,16 @@ def add_readings(landing: DataFrame, series_dir: str, unreadable_dir: str, root:
     """
     rows = materialize(timed_rows(landing, root))
     rows.where(F.col("time").isNull()).drop("time").write.mode("append").parquet(unreadable_dir)
-    readings(rows).write.mode("append").parquet(series_dir)
+    readings(rows).withColumn("added_by", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(series_dir)
 
 
 def read_series(spark, series_dir: str) -> DataFrame:
     """The stored series: dataset, time, column, value, and path of the file each value comes from."""
-    return latest_readings(spark.read.parquet(series_dir)).select("dataset", "time", "column", "value", "path")
+    series = spark.read.schema(SERIES_SCHEMA).parquet(series_dir)
+    calls = [row.added_by for row in series.select("added_by").distinct().limit(2).collect()]
+    # The readings of a single call are the latest ones already.
+    latest = series if len(calls) == 1 and calls[0] else latest_readings(series)
+    return latest.select("dataset", "time", "column", "value", "path")
 
 
 def hourly_readings(series: DataFrame) -> DataFrame:

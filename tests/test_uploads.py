@@ -10,6 +10,7 @@ import pytest
 
 from sluice.jobs import uploads
 from sluice.operators import uploads as U
+from sluice.plans.materialize import materialize
 from tests import brute
 from tests.conftest import data_dir, norm, rows_of, same_rows
 
@@ -112,6 +113,15 @@ def test_older_upload_replaces_no_reading(spark, scratch_dir):
     assert sorted(r["values"][0] for r in spark.read.parquet(unreadable).collect()) == ["2026-02-30 00:00:00", "soon"]
 
 
+def test_latest_readings_are_hashed_not_sorted(spark):
+    text = "Time;Vпр\n2026-02-01 00:00:00;1\n2026-02-01 00:00:00;2\n"
+    row = ("/landing/incoming/a.csv", dt.datetime(2026, 2, 1, tzinfo=UTC), len(text), bytearray(text.encode()))
+    landing = spark.createDataFrame([row], "path string, modified_at timestamp, size long, content binary")
+    latest = U.readings(materialize(U.timed_rows(landing)))
+    assert "SortAggregate" not in latest._jdf.queryExecution().executedPlan().toString()
+    assert [r.value for r in latest.collect()] == [2.0]
+
+
 @pytest.mark.parametrize("tables", TABLES)
 def test_landing_capture_lag(spark, tables):
     first = {}
