@@ -72,7 +72,6 @@ def _write(uploads: DataFrame, chosen: DataFrame, folder: str) -> None:
     if chosen.isEmpty():
         return
     files = uploads.join(broadcast_if_small(chosen.select("dataset", *_ORDER)), _ORDER)
-    staged = D.stage_rows(files, D.staging_dir(uploads.sparkSession, "restore"))
-    failures = D.write_datasets(staged, chosen, folder)
+    failures = D.write_files(files.repartition("dataset"), chosen, folder)
     if failures:
         raise RuntimeError(f"datasets not restored: {failures}")
