@@ -74,13 +74,13 @@ def run_folder_requests(
     files = materialize(manifest.where("is_csv").join(requests.select("path").distinct(), "path", "left_semi"))
     lines = file_lines(spark, landing_dir, D.staging_dir(spark, "lines"), files)
 
-    def stage(chosen: DataFrame) -> str:
-        tables = materialize(chosen.select("path", "dataset", D.header_table("header").alias("table")))
-        rows = lines.where("line_no > 0").withColumnRenamed("line_no", "row_no").join(broadcast_if_small(tables), "path")
-        return D.stage_lines(rows, D.staging_dir(spark, "requests"))
+    def write(chosen: DataFrame) -> dict[str, str]:
+        datasets = broadcast_if_small(materialize(chosen.select("path", "dataset")))
+        rows = lines.where("line_no > 0").withColumnRenamed("line_no", "row_no").join(datasets, "path")
+        return D.write_datasets(D.stage_lines(rows, D.staging_dir(spark, "requests")), chosen.select("dataset", "header"), curated_dir)
 
     stems = CAT.dataset_catalog(list_folder(spark, curated_dir))
-    return serve_requests(requests, materialize(facts_from_lines(files, lines)), stems, stage, curated_dir, sink)
+    return serve_requests(requests, materialize(facts_from_lines(files, lines)), stems, write, sink)
 
 
 def run_folder_stream(

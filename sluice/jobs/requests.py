@@ -86,17 +86,18 @@ def run_requests(
     landing = landing.join(broadcast_if_small(wanted), "path", "left_semi")
     files = materialize(V.current_csv_files(landing, ["n_rows", "header"]))
 
-    def stage(chosen: DataFrame) -> str:
+    curated_dir = curated_dir or D.staging_dir(spark, "curated")
+
+    def write(chosen: DataFrame) -> dict[str, str]:
         content = V.attach_content(chosen.select(*V.VERSION_KEY, "dataset"), landing)
-        return D.stage_rows(content, D.staging_dir(spark, "requests"))
+        return D.write_files(content.repartition("dataset"), chosen, curated_dir)
 
     stems = CAT.dataset_catalog(T.target_catalog(spark, tables_dir))
     return serve_requests(
         requested,
         files,
         stems,
-        stage,
-        curated_dir or D.staging_dir(spark, "curated"),
+        write,
         sink or D.staging_dir(spark, "requests-log"),
     )
 

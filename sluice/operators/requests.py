@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions import names as N
-from sluice.operators import datasets as D
 from sluice.operators import events as EV
 from sluice.operators import intake as I
 from sluice.operators import validate as Q
@@ -75,16 +74,15 @@ def serve_requests(
     requests: DataFrame,
     files: DataFrame,
     stems: DataFrame,
-    stage: Callable[[DataFrame], str],
-    curated_dir: str,
+    write: Callable[[DataFrame], dict[str, str]],
     sink: str | Callable[[DataFrame], None],
     templates: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Validate, convert and announce; returns request_id, path, dataset and outcome of every request.
 
     Each dataset gets the latest of its requested good files, ties by greater path.
-    ``stage`` puts the data rows of chosen files (rows of ``files``) into a staging table
-    (see :mod:`sluice.operators.datasets`). ``sink`` takes the messages, see :func:`sluice.operators.intake.publish`.
+    ``write`` writes the datasets of chosen files (rows of ``files``) and returns the errors, as the
+    functions of :mod:`sluice.operators.datasets` do. ``sink`` takes the messages, see :func:`sluice.operators.intake.publish`.
     A dataset that can't be written fails its own requests only.
     """
     spark = requests.sparkSession
@@ -92,7 +90,7 @@ def serve_requests(
     good = planned.where(F.col("outcome").isin("converted", "overwritten"))
     latest = good.groupBy("dataset").agg(F.max(F.struct("modified_at", "path")).alias("file")).select("file.path")
     chosen = materialize(files.join(latest, "path", "left_semi"))
-    failures = {} if chosen.isEmpty() else D.write_datasets(stage(chosen), chosen.select("dataset", "header"), curated_dir)
+    failures = {} if chosen.isEmpty() else write(chosen)
     errors = spark.createDataFrame(list(failures.items()), "dataset string, error string")
     if failures:
         lost = F.col("outcome").isin("converted", "overwritten") & F.col("lost")
