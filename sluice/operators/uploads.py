@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sluice.functions import names as N
 from sluice.functions import text as X
 from sluice.functions.values import number_value, time_value
+from sluice.llm.storage import stored
 from sluice.operators.content import colliding_names
 from sluice.plans import versions as V
 from sluice.plans.materialize import broadcast_if_small, materialize
@@ -115,7 +116,8 @@ def timed_rows(landing: DataFrame, root: str = N.LANDING_ROOT) -> DataFrame:
     ``time`` is null where the row's ``Time`` cannot be read.
     """
     # Names are derived for each file, not for each of its rows.
-    named = V.with_names(convertible(csv_uploads(landing, root)), root)
+    # Files are dealt out first, as a few large blocks of the landing table would keep few tasks busy.
+    named = V.with_names(convertible(csv_uploads(landing, root).repartition(*_UPLOAD)), root)
     rows = named.select(*_UPLOAD, "nth", "dataset", "columns", F.posexplode(X.data_lines("lines")).alias("_pos", "_line"))
     valued = rows.select(
         *_UPLOAD, "nth", "dataset", "columns", (F.col("_pos") + 1).cast("long").alias("row_no"), X.field_values("_line").alias("values")
@@ -127,21 +129,37 @@ def timed_rows(landing: DataFrame, root: str = N.LANDING_ROOT) -> DataFrame:
 def readings(rows: DataFrame) -> DataFrame:
     """The number in each cell of :func:`timed_rows`, the latest one per dataset, time and column.
 
+    Most times belong to a single row, whose cells need no comparison. Rows that share
+    one are told by a hash; a chance match only has some rows compared in vain.
+    """
+    timed = rows.where(F.col("time").isNotNull()).withColumn("_hash", F.xxhash64("dataset", "time"))
+    shared = timed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    shared = broadcast_if_small(materialize(shared))
+    alone = _numbers(timed.join(shared, "_hash", "left_anti"), *_PRECEDENCE)
+    return alone.unionByName(_latest_numbers(timed.join(shared, "_hash", "left_semi")))
+
+
+def _numbers(rows: DataFrame, *keep: str) -> DataFrame:
+    """dataset, time, column and value of each cell that holds a number, with the columns ``keep`` of its row."""
+    cells = rows.select("dataset", "time", *keep, "columns", F.posexplode(F.transform("values", number_value)).alias("_at", "value"))
+    named = cells.select("dataset", "time", F.get("columns", F.col("_at")).alias("column"), *keep, "value")
+    return named.where("value IS NOT NULL AND column != 'Time'")
+
+
+def _latest_numbers(timed: DataFrame) -> DataFrame:
+    """The latest number per dataset, time and column.
+
     Uploads are numbered in order of precedence first. One integer then tells which
     reading counts, so that readings are hashed, not sorted.
     """
     upload = [*_UPLOAD, "nth"]
-    uploads = with_row_numbers(rows.select(*upload).distinct(), [c for c in _PRECEDENCE if c in upload], "_upload")
+    uploads = with_row_numbers(timed.select(*upload).distinct(), [c for c in _PRECEDENCE if c in upload], "_upload")
     uploads = broadcast_if_small(materialize(uploads))
     # A file is one array of lines, so a row number has 31 bits at most.
     place = F.shiftleft("_upload", 31).bitwiseOR(F.col("row_no")).alias("_place")
-    timed = rows.where(F.col("time").isNotNull()).join(uploads, upload).select("dataset", "time", place, "values", "columns")
+    placed = timed.join(uploads, upload).select("dataset", "time", place, "values", "columns")
     # Whole rows are shuffled, as their cells are many more.
-    cells = timed.repartition("dataset", "time").select(
-        "dataset", "time", "_place", "values", F.posexplode("columns").alias("_at", "column")
-    )
-    value = number_value(F.get("values", F.col("_at")))
-    numbers = cells.where("column != 'Time'").withColumn("value", value).where("value IS NOT NULL")
+    numbers = _numbers(placed.repartition("dataset", "time"), "_place")
     latest = numbers.groupBy("dataset", "time", "column").agg(F.max_by("value", "_place").alias("value"), F.max("_place").alias("_place"))
     numbered = latest.withColumn("_upload", F.shiftright("_place", 31)).withColumn("row_no", F.col("_place").bitwiseAND(F.lit((1 << 31) - 1)))
     return numbered.join(uploads, "_upload").select("dataset", "time", "column", *_PRECEDENCE, "value")
@@ -162,7 +180,7 @@ def add_readings(landing: DataFrame, series_dir: str, unreadable_dir: str, root:
     told apart by their bytes only within one call. Rows whose ``Time`` cannot
     be read are appended to ``unreadable_dir``.
     """
-    rows = materialize(timed_rows(landing, root))
+    rows = stored(timed_rows(landing, root), "timed-rows")
     rows.where(F.col("time").isNull()).drop("time").write.mode("append").parquet(unreadable_dir)
     readings(rows).withColumn("added_by", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(series_dir)
 

@@ -46,3 +46,25 @@ def test_datasets_of_many_headers_take_few_jobs(spark, scratch_dir, monkeypatch)
     table = spark.read.parquet(f"{scratch_dir}/curated/d7.parquet")
     assert table.columns == ["Time", "V_7", "v_70"]
     assert [tuple(r) for r in table.orderBy(F.col("Time")).collect()] == [("1", None, None), ("2", "b", "x"), ("3", None, None)]
+
+
+def test_whole_files_are_written_where_they_lie(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(D, "BLOCK_ROWS", 2)
+    texts = {"long": "Time;V 1\n" + "".join(f"{i};v{i}\n" for i in range(5)), "quoted": 'Time;"a;b"\n"1;2";\n3\n', "bare": "Time;Time\n1;2;3\n"}
+    files = spark.createDataFrame([(n, bytearray(t.encode())) for n, t in texts.items()], "dataset string, content binary").coalesce(1)
+    assert D.write_files(files, files.select("dataset"), f"{scratch_dir}/curated") == {}
+    tables = {n: spark.read.parquet(f"{scratch_dir}/curated/{n}.parquet") for n in texts}
+    assert {n: sorted(map(tuple, t.collect()), key=str) for n, t in tables.items()} == {
+        "long": [(str(i), f"v{i}") for i in range(5)], "quoted": [("1;2", None), ("3", None)], "bare": [("1", "2")]
+    }
+    assert tables["long"].columns == ["Time", "V_1"] and tables["bare"].columns == ["Time0", "Time1"]
+    assert len(tables["long"].inputFiles()) == 3
+
+
+def test_only_rows_that_share_a_time_are_compared(spark):
+    text = "Time;Vпр\n2026-01-01 00:00:00;1\n2026-01-01 00:00:01;2\n2026-01-01 00:00:01;3\n"
+    numbers = U.readings(U.timed_rows(_landing(spark, {"a": text})))
+    assert sorted((r.value, r.row_no) for r in numbers.collect()) == [(1.0, 1), (3.0, 3)]
+    plan = numbers._jdf.queryExecution().optimizedPlan().toString()
+    single, _, _ = plan.partition("LeftSemi")
+    assert "LeftAnti" in plan and "max_by" not in single[single.index("LeftAnti"):]
